@@ -8,6 +8,7 @@ the same workspace) and returns a DataFrame. Tables that several jobs need
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,11 +245,9 @@ def decision_tables(spark, root):
     s = spark
 
     def grid(values: dict[str, list[str]]) -> DataFrame:
-        out = None
-        for col, vals in values.items():
-            part = s.createDataFrame([(v,) for v in vals], f"{col} string")
-            out = part if out is None else out.crossJoin(part)
-        return out
+        # Every combination of the fixed input domains (at most 36 rows), built in one step.
+        combos = list(itertools.product(*values.values()))
+        return s.createDataFrame(combos, ", ".join(f"{c} string" for c in values)).coalesce(1)
 
     def coverage(name: str, rules: DataFrame, values: dict[str, list[str]]) -> DataFrame:
         keys = list(values)
@@ -594,3 +593,37 @@ def check_kev_in_mart(spark, root):
 
 def check_severity(spark, root):
     return quality.check_severity(_ws(spark, root).mart_wide)
+
+
+# --- streams and the daily job ---------------------------------------------------
+
+
+def epss_day_stream(spark, root):
+    """Score loads applied as a stream; the final store equals the batch ingest."""
+    from patchwise.session import new_location
+    from patchwise.streaming.stores import epss_stream
+
+    return epss_stream(spark, root, new_location(spark, "epss-stream"), file_filter="epss_scores.parquet")
+
+
+def nvd_change_stream(spark, root):
+    """Record batches applied as a stream; the final store equals the batch ingest."""
+    from patchwise.session import new_location
+    from patchwise.streaming.stores import nvd_stream
+
+    store = nvd_stream(spark, root, new_location(spark, "nvd-stream"), file_filter="nvd_records.parquet")
+    return store.select(*nvd.STORE_COLUMNS)
+
+
+def export_json(spark, root):
+    """Daily result sets written as JSON for the dashboard; one row per result set."""
+    from patchwise.plans.daily import export_json as export
+
+    return export(spark, root)
+
+
+def daily_refresh(spark, root):
+    """The whole daily job with failure isolation; one row per step."""
+    from patchwise.plans.daily import daily_refresh as refresh
+
+    return refresh(spark, root)

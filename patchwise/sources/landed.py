@@ -73,9 +73,15 @@ def read_kev_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_nvd_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record, repeats kept; the feed is the file name without extension."""
+    """One row per record, repeats kept.
+
+    The feed is the file name without extension, or the ``feed=`` folder for
+    files written by Spark's partitioned writer.
+    """
     docs = spark.read.schema(NVD_DOCUMENT).option("multiLine", True).json(path)
-    feed = F.regexp_extract(F.col("_metadata.file_name"), r"\A(.*?)(\.json)?(\.gz)?\z", 1)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/feed=([^/]+)/[^/]*\z", 1)
+    stem = F.regexp_extract(F.col("_metadata.file_name"), r"\A(.*?)(\.json)?(\.gz)?\z", 1)
+    feed = F.when(folder != "", F.url_decode(folder)).otherwise(stem)
     recs = docs.select(feed.alias("feed"), F.explode("vulnerabilities").alias("v")).select("feed", "v.cve.*")
     configurations = F.transform(
         F.col("configurations"),
@@ -114,7 +120,7 @@ def nvd_scan_rows(records: DataFrame) -> DataFrame:
 
 
 def _epss_files(spark: SparkSession, root: str) -> DataFrame:
-    raw = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/day=*/load=*/*")
+    raw = spark.read.text(f"{root.rstrip('/')}/day=*/load=*/*", wholetext=True)
     path = F.col("_metadata.file_path")
     return raw.select(
         path.alias("path"),
