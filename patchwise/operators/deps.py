@@ -258,7 +258,9 @@ def fixed_in(pairs: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-_KIND_RANK = F.create_map(F.lit("introduced"), F.lit(0), F.lit("last_affected"), F.lit(1), F.lit("fixed"), F.lit(2))
+def _kind_rank(kind: Column) -> Column:
+    """Order of events at the same version: introduced, last_affected, fixed."""
+    return F.when(kind == "introduced", 0).when(kind == "last_affected", 1).otherwise(2)
 
 
 def matches(pairs: DataFrame, cache: DataFrame) -> DataFrame:
@@ -278,7 +280,7 @@ def matches(pairs: DataFrame, cache: DataFrame) -> DataFrame:
         .when(F.col("kind") == "last_affected", F.col("key") < F.col("vkey"))
     )
     order = F.struct(
-        (~F.col("any")).alias("not_any"), F.col("key").alias("key"), _KIND_RANK[F.col("kind")].alias("rank"), F.col("kind").alias("kind")
+        (~F.col("any")).alias("not_any"), F.col("key").alias("key"), _kind_rank(F.col("kind")).alias("rank"), F.col("kind").alias("kind")
     )
     last = joined.filter(applies).groupBy("package", "version", "osv_id", "range_id").agg(F.max(order).alias("_last"))
     by_range = last.filter(F.col("_last.kind") == "introduced").select("package", "version", "osv_id")
