@@ -44,6 +44,10 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     """
     spark = df.sparkSession
     path = new_location(spark, name)
+    if partition_by:
+        # Cluster rows by partition value so each value gets few files; AQE splits
+        # a heavy value (the latest score day) and merges light ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
