@@ -58,11 +58,18 @@ def prepare_records(records: DataFrame) -> DataFrame:
 
 
 def _version_order() -> list[Column]:
-    """Latest last_modified first (NULL last), then greatest metrics text (NULL last),
-    then fixed tie-breakers so that the pick is deterministic."""
+    """Latest last_modified first (NULL last), then greatest metrics text (NULL last).
+
+    Remaining ties prefer the more complete row (nested fields present), then
+    fixed tie-breakers, so that the pick is deterministic.
+    """
     return [
         F.col("last_modified").desc_nulls_last(),
         F.col("metrics").desc_nulls_last(),
+        F.col("weaknesses").isNull().asc(),
+        F.col("refs").isNull().asc(),
+        F.col("cve_tags").isNull().asc(),
+        F.col("description_en").isNull().asc(),
         F.col("vuln_status").asc_nulls_last(),
         F.col("published").desc_nulls_last(),
         F.col("source_identifier").asc_nulls_last(),
@@ -159,7 +166,8 @@ def upsert(store: DataFrame, incoming: DataFrame) -> DataFrame:
 def reduce_incoming(prepared: DataFrame) -> DataFrame:
     """One incoming row per CVE across batches: latest last_modified, greatest metrics,
     then latest landing; rows without last_modified dropped."""
-    w = Window.partitionBy("cve_id").orderBy(*_version_order())
+    order = _version_order()
+    w = Window.partitionBy("cve_id").orderBy(*order[:2], F.col("landed_at").desc(), *order[2:])
     return (
         prepared.withColumn("_rn", F.row_number().over(w))
         .filter("_rn = 1")

@@ -1,17 +1,6 @@
+-- uses: _nvd_deduped
 -- The merged record store with its nested fields (see nvd_ingest).
-WITH d AS (
-    SELECT *
-    FROM (
-        SELECT *,
-               row_number() OVER (
-                   PARTITION BY feed, cve_id
-                   ORDER BY last_modified DESC NULLS LAST, metrics DESC NULLS LAST, vuln_status ASC NULLS LAST,
-                            published DESC NULLS LAST, source_identifier ASC NULLS LAST
-               ) AS rn
-        FROM nvd_records
-    )
-    WHERE rn = 1
-),
+WITH d AS (SELECT * FROM _nvd_deduped),
 refused AS (
     SELECT feed
     FROM d
@@ -30,7 +19,7 @@ picked AS (
            row_number() OVER (PARTITION BY cve_id ORDER BY last_modified DESC, batch_landed_at DESC, feed DESC) AS pick
     FROM accepted
 )
-SELECT picked.* EXCLUDE (rn, pick, configurations, descriptions, metrics, feed),
+SELECT picked.* EXCLUDE (pick, configurations, descriptions, metrics, feed),
        list_filter(descriptions, lambda x: x.lang = 'en')[1].value AS description_en,
        metrics,
        coalesce(list_sort(list_distinct(flatten(list_transform(

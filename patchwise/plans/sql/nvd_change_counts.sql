@@ -1,17 +1,6 @@
+-- uses: _nvd_deduped
 -- Per accepted batch: CVEs it adds, and CVEs it updates with a strictly later version.
-WITH d AS (
-    SELECT *
-    FROM (
-        SELECT *,
-               row_number() OVER (
-                   PARTITION BY feed, cve_id
-                   ORDER BY last_modified DESC NULLS LAST, metrics DESC NULLS LAST, vuln_status ASC NULLS LAST,
-                            published DESC NULLS LAST, source_identifier ASC NULLS LAST
-               ) AS rn
-        FROM nvd_records
-    )
-    WHERE rn = 1
-),
+WITH d AS (SELECT * FROM _nvd_deduped),
 refused AS (
     SELECT feed
     FROM d

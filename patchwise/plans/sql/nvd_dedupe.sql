@@ -1,12 +1,3 @@
--- One version per (feed, CVE): latest last_modified, then greatest metrics text, NULLs last.
-SELECT feed, cve_id, last_modified, vuln_status
-FROM (
-    SELECT *,
-           row_number() OVER (
-               PARTITION BY feed, cve_id
-               ORDER BY last_modified DESC NULLS LAST, metrics DESC NULLS LAST, vuln_status ASC NULLS LAST,
-                        published DESC NULLS LAST, source_identifier ASC NULLS LAST
-           ) AS rn
-    FROM nvd_records
-)
-WHERE rn = 1
+-- uses: _nvd_deduped
+-- One version per (feed, CVE): the latest modification.
+SELECT feed, cve_id, last_modified, vuln_status FROM _nvd_deduped

@@ -1,17 +1,6 @@
+-- uses: _nvd_deduped
 -- Problem counts per deduplicated record batch (feed).
-WITH d AS (
-    SELECT *
-    FROM (
-        SELECT *,
-               row_number() OVER (
-                   PARTITION BY feed, cve_id
-                   ORDER BY last_modified DESC NULLS LAST, metrics DESC NULLS LAST, vuln_status ASC NULLS LAST,
-                            published DESC NULLS LAST, source_identifier ASC NULLS LAST
-               ) AS rn
-        FROM nvd_records
-    )
-    WHERE rn = 1
-)
+WITH d AS (SELECT * FROM _nvd_deduped)
 SELECT feed,
        count(*) AS row_count,
        count(*) FILTER (WHERE NOT coalesce(regexp_full_match(cve_id, 'CVE-\d{4}-\d{4,}'), false)) AS bad_ids,
