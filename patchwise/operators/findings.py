@@ -195,16 +195,20 @@ def safe(text: Column, limit: int = 300) -> Column:
 
 def messages(alert_rows: DataFrame) -> DataFrame:
     """Ticket title and body per alert, ending in a hidden key marker."""
+    def shown(c: str) -> Column:
+        # Missing values read 'None', as in plain Python text formatting.
+        return F.coalesce(F.col(c).cast("string"), F.lit("None"))
+
     title = F.concat(
         F.when(F.col("in_kev"), "Exploited").otherwise("Act now"),
         F.lit(": "),
-        F.col("vuln_id"),
+        shown("vuln_id"),
         F.lit(" in "),
-        F.col("package"),
+        shown("package"),
         F.lit(" "),
-        F.col("version"),
+        shown("version"),
         F.lit(" ("),
-        F.col("asset"),
+        shown("asset"),
         F.lit(")"),
     )
     days = F.col("remediation_days")
@@ -223,7 +227,7 @@ def messages(alert_rows: DataFrame) -> DataFrame:
             F.lit(" in **"),
             safe(F.col("asset")),
             F.lit("** has `"),
-            F.col("vuln_id"),
+            shown("vuln_id"),
             F.lit("`."),
         ),
         F.lit(""),

@@ -4,12 +4,14 @@ Each file is one row, so splitting into logical lines is row-local array work
 (linear in the file length). Reachability follows include edges from each
 asset's entry files with a frontier loop: every round joins the new frontier
 to the edges and anti-joins what was already reached. The number of rounds is
-bounded by the file limit per asset, and each round's frontier is written out
-to keep the plan short.
+bounded by the file limit per asset; rounds are kept in memory and the
+reached set is written to the shared folder every few rounds to keep the plan
+short.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +104,9 @@ def reachable(
         "asset", normalise_path(F.col("path")).alias("path"), F.col("target").alias("next")
     ).distinct()
     present = files.select("asset", normalise_path(F.col("path")).alias("path")).distinct()
-    visited = write_table(starts.select("asset", "path").distinct().withColumn("depth", F.lit(0)), f"{name}-0")
+    visited = starts.select("asset", "path").distinct().withColumn("depth", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
     frontier = visited
+    kept = [visited]
     for depth in range(1, max_files + 2):
         over = visited.groupBy("asset").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_files)
         step = (
@@ -114,10 +117,17 @@ def reachable(
             .join(visited, ["asset", "path"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        frontier = write_table(step, f"{name}-{depth}")
+        frontier = step.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(frontier)
         if frontier.isEmpty():
             break
-        visited = write_table(visited.unionByName(frontier), f"{name}-v{depth}")
+        visited = visited.unionByName(frontier)
+        if depth % 8 == 0:
+            # Cut the growing plan: write the reached set to the shared folder.
+            visited = write_table(visited, f"{name}-{depth}")
+        else:
+            visited = visited.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(visited)
     summary = visited.join(present.withColumn("_present", F.lit(True)), ["asset", "path"], "left").groupBy("asset").agg(
         F.count_if(F.col("_present").isNull()).alias("_missing"), F.count(F.lit(1)).alias("_n")
     )
@@ -131,7 +141,10 @@ def reachable(
     failed = status.filter(F.col("failure").isNotNull()).select(
         "asset", F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("depth"), "failure"
     )
-    return ok.unionByName(failed)
+    result = write_table(ok.unionByName(failed), name)
+    for df in kept:
+        df.unpersist()
+    return result
 
 
 def entry_files(assets: DataFrame, column: str) -> DataFrame:

@@ -9,13 +9,14 @@ executor loss. One workspace is kept per (session, source folder, parameters).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.text import normalise_path
-from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, requirements
+from patchwise.operators import backtest, deps, epss, findings, kev, loadlog, mart, nvd, priority, requirements
 from patchwise.params import Params
 from patchwise.session import write_table
 from patchwise.sources.tables import read_table
@@ -36,6 +37,11 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.params = params.validate()
+        self.run_id = f"{spark.sparkContext.applicationId}/run-{uuid.uuid4().hex[:12]}"
+
+    def log(self, rows: DataFrame) -> None:
+        """Append load-log rows after the data they describe is written."""
+        loadlog.append(rows, self.run_id)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -54,13 +60,18 @@ class Workspace:
     def nvd_store(self) -> DataFrame:
         """The merged record store with the nested fields the views need."""
         merged = nvd.merge_batches(self.nvd_accepted)
-        return write_table(merged.select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS), "nvd_store")
+        stored = write_table(merged.select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS), "nvd_store")
+        self.log(loadlog.nvd_rows(self.nvd_accepted))
+        return stored
 
     # --- catalog ---------------------------------------------------------------
 
     @cached_property
     def kev_catalog(self) -> DataFrame:
-        return write_table(kev.ingest(self.table("kev_entries"), self.params.kev_min_ratio), "kev_catalog")
+        entries = self.table("kev_entries")
+        stored = write_table(kev.ingest(entries, self.params.kev_min_ratio), "kev_catalog")
+        self.log(loadlog.kev_rows(kev.verdicts(entries, self.params.kev_min_ratio)))
+        return stored
 
     @cached_property
     def kev_clean(self) -> DataFrame:
@@ -70,8 +81,11 @@ class Workspace:
 
     @cached_property
     def epss_store(self) -> DataFrame:
-        stored = epss.ingest(self.table("epss_scores"), self.params.epss_min_rows)
-        return write_table(stored, "epss_store", partition_by=["score_date"])
+        stored = write_table(
+            epss.ingest(self.table("epss_scores"), self.params.epss_min_rows), "epss_store", partition_by=["score_date"]
+        )
+        self.log(loadlog.epss_rows(stored))
+        return stored
 
     @cached_property
     def epss_latest(self) -> DataFrame:
@@ -86,7 +100,7 @@ class Workspace:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return mart.mart(self.mart_wide)
+        return loadlog.enforce(mart.mart(self.mart_wide), mart.MART_SCHEMA, mart.NOT_NULL, "cve_mart")
 
     @cached_property
     def decided(self) -> DataFrame:
@@ -98,7 +112,9 @@ class Workspace:
 
     @cached_property
     def priorities(self) -> DataFrame:
-        return priority.priorities(self.priorities_wide)
+        return loadlog.enforce(
+            priority.priorities(self.priorities_wide), priority.PRIORITIES_SCHEMA, priority.NOT_NULL, "cve_priorities"
+        )
 
     # --- backtest --------------------------------------------------------------
 
@@ -189,7 +205,9 @@ class Workspace:
 
     @cached_property
     def osv_cache(self) -> DataFrame:
-        return write_table(deps.refresh(self.table("osv_advisories")), "osv_cache")
+        cache = write_table(deps.refresh(self.table("osv_advisories")), "osv_cache")
+        self.log(loadlog.osv_rows(cache))
+        return cache
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -210,7 +228,9 @@ class Workspace:
 
     @cached_property
     def asset_packages(self) -> DataFrame:
-        return write_table(self.packages_for(self.latest_reports), "asset_packages")
+        packages = write_table(self.packages_for(self.latest_reports), "asset_packages")
+        self.log(loadlog.deps_rows(packages, self.table("resolver_reports")))
+        return packages
 
     @cached_property
     def asset_vulns(self) -> DataFrame:
@@ -230,7 +250,9 @@ class Workspace:
 
     @cached_property
     def findings(self) -> DataFrame:
-        return findings.findings(self.findings_wide)
+        return loadlog.enforce(
+            findings.findings(self.findings_wide), findings.FINDINGS_SCHEMA, findings.NOT_NULL, "asset_findings"
+        )
 
     @cached_property
     def alerts(self) -> DataFrame:
