@@ -68,9 +68,15 @@ def ingest(scores: DataFrame, min_rows: int = 1) -> DataFrame:
 
 
 def latest(stored: DataFrame) -> DataFrame:
-    """Scores of the latest stored day overall; never carried forward per CVE."""
-    last_day = stored.agg(F.max("score_date").alias("score_date"))
-    return stored.join(F.broadcast(last_day), "score_date").select("cve_id", "score_date", "epss", "percentile")
+    """Scores of the latest stored day overall; never carried forward per CVE.
+
+    The latest day is looked up first (a single value, read from the day
+    partitions), so the scan of the scores is pruned to that one day.
+    """
+    last_day = stored.agg(F.max("score_date")).first()[0]
+    if last_day is None:
+        return stored.select("cve_id", "score_date", "epss", "percentile").limit(0)
+    return stored.filter(F.col("score_date") == F.lit(last_day)).select("cve_id", "score_date", "epss", "percentile")
 
 
 def replace_day(store: DataFrame, new_rows: DataFrame, day: dt.date) -> DataFrame:
