@@ -159,7 +159,9 @@ def ranks(cands: DataFrame) -> DataFrame:
         F.col("_h").asc(),
         F.col("cve_id").asc(),
     ]
-    ranked = dense_rank_by(keyed, order, "rank", group_cols=["decision_date", "strategy"], name="backtest_ranks")
+    ranked = dense_rank_by(
+        keyed, order, "rank", group_cols=["decision_date", "strategy"], name="backtest_ranks", keep=["cve_id", "exploited"]
+    )
     return (
         ranked.filter("exploited")
         .join(F.broadcast(per_date), "decision_date")

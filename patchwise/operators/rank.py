@@ -28,11 +28,17 @@ def dense_rank_by(
     rank_col: str,
     group_cols: list[str] | None = None,
     name: str = "ranked",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Number rows 1..n in `order` (which must be a total order), per group if given."""
+    """Number rows 1..n in `order` (which must be a total order), per group if given.
+
+    `keep` names the columns to carry to the output (all by default), so sort
+    keys that are not needed later are not written.
+    """
     group_cols = group_cols or []
     sort_cols = [F.col(c).asc() for c in group_cols] + list(order)
-    sorted_rows = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+    carried = list(dict.fromkeys(group_cols + (keep or df.columns)))
+    sorted_rows = df.orderBy(*sort_cols).select(*carried).withColumn("_mid", F.monotonically_increasing_id())
     stored = write_table(sorted_rows, name)
     with_pos = stored.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
