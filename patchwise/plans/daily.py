@@ -41,7 +41,7 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     """Write every result set as JSON (ISO dates, numbers as numbers, NULLs kept).
 
     A result set that cannot be built is written as an empty set. Returns one
-    row per result set with its folder and row count.
+    row per result set with its folder.
     """
     ws = workspace(spark, root)
     out_dir = out_dir or new_location(spark, "export")
@@ -54,7 +54,7 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> D
             df = None
         if df is None:
             spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
-            written.append((name, path, 0))
+            written.append((name, path, False))
             continue
         (
             df.write.mode("overwrite")
@@ -63,9 +63,8 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> D
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
             .json(path)
         )
-        rows = spark.read.text(path).count()
-        written.append((name, path, rows))
-    return spark.createDataFrame(written, "result_set string, path string, rows bigint")
+        written.append((name, path, True))
+    return spark.createDataFrame(written, "result_set string, path string, built boolean")
 
 
 def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
