@@ -250,3 +250,59 @@ def changed_feeds(landed_feeds: DataFrame, load_history: DataFrame) -> DataFrame
     joined = feeds.join(last, "feed_name", "left")
     same = F.coalesce(F.upper(F.col("_logged")) == F.col("sha256"), F.lit(False))
     return joined.filter(~same).select("feed_name", "sha256")
+
+
+def vendor_summary(priorities_wide: DataFrame) -> DataFrame:
+    """Per vendor: CVEs, catalogued ones, act/attend decisions, best global rank and top score.
+
+    A few vendors hold a large share of CVEs; the grouped aggregate combines
+    partial counts per task before the shuffle, so a hot vendor costs no more
+    than its share of rows.
+    """
+    return (
+        priorities_wide.groupBy("vendor")
+        .agg(
+            F.count(F.lit(1)).alias("cves"),
+            F.count_if("in_kev").alias("in_kev"),
+            F.count_if(F.col("ssvc_decision") == "act").alias("act"),
+            F.count_if(F.col("ssvc_decision") == "attend").alias("attend"),
+            F.min("priority_rank").alias("best_rank"),
+            F.max("epss").alias("max_epss"),
+        )
+        .select(
+            "vendor",
+            *[F.col(c).cast("bigint").alias(c) for c in ["cves", "in_kev", "act", "attend", "best_rank"]],
+            "max_epss",
+        )
+    )
+
+
+def epss_movers(stored_scores: DataFrame, n: int = 100) -> DataFrame:
+    """The n CVEs whose score rose most from the previous stored day to the latest one.
+
+    Both days are looked up first (two values from the day partitions), so the
+    scan reads only those two partitions; the join is on CVE id.
+    """
+    days = [r[0] for r in stored_scores.select("score_date").distinct().orderBy(F.col("score_date").desc()).limit(2).collect()]
+    if len(days) < 2:
+        return stored_scores.sparkSession.createDataFrame(
+            [], "cve_id string, previous_date date, latest_date date, previous_epss double, latest_epss double, change double"
+        )
+    latest, previous = days
+    now = stored_scores.filter(F.col("score_date") == F.lit(latest)).select("cve_id", F.col("epss").alias("latest_epss"))
+    before = stored_scores.filter(F.col("score_date") == F.lit(previous)).select(
+        "cve_id", F.col("epss").alias("previous_epss")
+    )
+    return (
+        now.join(before, "cve_id")
+        .select(
+            "cve_id",
+            F.lit(previous).alias("previous_date"),
+            F.lit(latest).alias("latest_date"),
+            "previous_epss",
+            "latest_epss",
+            (F.col("latest_epss") - F.col("previous_epss")).alias("change"),
+        )
+        .orderBy(F.col("change").desc(), F.col("cve_id"))
+        .limit(n)
+    )

@@ -627,3 +627,16 @@ def daily_refresh(spark, root):
     from patchwise.plans.daily import daily_refresh as refresh
 
     return refresh(spark, root)
+
+
+# --- further reports ------------------------------------------------------------
+
+
+def vendor_summary(spark, root):
+    """Per vendor: CVEs, catalogued, act/attend, best rank and top score."""
+    return reports.vendor_summary(_ws(spark, root).priorities_wide)
+
+
+def epss_movers(spark, root):
+    """The 100 CVEs whose exploit score rose most between the two latest stored days."""
+    return reports.epss_movers(_ws(spark, root).epss_store)
