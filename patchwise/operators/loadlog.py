@@ -8,6 +8,8 @@ which is the mark the next incremental sync starts from.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,9 +70,13 @@ def deps_rows(packages: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def append(rows: DataFrame, run_id: str) -> str:
-    """Append log rows to the run's load log under the storage root; returns its folder."""
+    """Append log rows to the run's load log under the storage root; returns the log folder.
+
+    Each append is its own subfolder, so appends from concurrent steps never
+    share a commit folder.
+    """
     path = f"{storage_root(rows.sparkSession)}/patchwise/{run_id}/load_log"
-    rows.select(*LOG_COLUMNS).write.mode("append").parquet(path)
+    rows.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(f"{path}/append={uuid.uuid4().hex}")
     return path
 
 

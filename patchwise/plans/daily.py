@@ -9,6 +9,7 @@ the result (no single-task funnel), plus a one-row status object.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,18 @@ EXPORTS = {
 STEP_SCHEMA = "step string, status string, rows bigint, seconds double, error string"
 
 
-def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def export_json(spark: SparkSession, root: str, out_dir: str | None = None, threads: int = 4) -> DataFrame:
     """Write every result set as JSON (ISO dates, numbers as numbers, NULLs kept).
 
-    A result set that cannot be built is written as an empty set. Returns one
-    row per result set with its folder.
+    Result sets are independent, so they are written concurrently. A result
+    set that cannot be built is written as an empty set. Returns one row per
+    result set with its folder.
     """
     ws = workspace(spark, root)
     out_dir = out_dir or new_location(spark, "export")
-    written = []
-    for name, build in EXPORTS.items():
+
+    def write(item):
+        name, build = item
         path = f"{out_dir}/{name}"
         try:
             df = build(ws)
@@ -54,8 +57,7 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> D
             df = None
         if df is None:
             spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
-            written.append((name, path, False))
-            continue
+            return (name, path, False)
         (
             df.write.mode("overwrite")
             .option("ignoreNullFields", "false")
@@ -63,37 +65,54 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> D
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
             .json(path)
         )
-        written.append((name, path, True))
+        return (name, path, True)
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        written = list(pool.map(write, EXPORTS.items()))
     return spark.createDataFrame(written, "result_set string, path string, built boolean")
 
 
 def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run every step of the daily job; one failing source does not stop the rest."""
+    """Run every step of the daily job; one failing source does not stop the rest.
+
+    All steps are submitted at once on their own threads, so Spark overlaps
+    their jobs. A step that needs a table another step builds waits for that
+    build (the workspace builds each table once, under a lock), so the steps
+    run in dependency order and the whole job takes about its critical path.
+    """
     ws = workspace(spark, root)
-    steps = [
-        ("ingest nvd", lambda: ws.nvd_store),
-        ("ingest kev", lambda: ws.kev_catalog),
-        ("ingest epss", lambda: ws.epss_store),
-        ("refresh osv", lambda: ws.osv_cache),
-        ("scan assets", lambda: ws.asset_packages),
-        ("build mart", lambda: ws.mart_wide),
-        ("rank priorities", lambda: ws.priorities),
-        ("backtest", lambda: ws.backtest_coverage),
-        ("findings", lambda: ws.findings),
-        ("check contract", lambda: jobs.check_contract(spark, root)),
-        ("check severity", lambda: jobs.check_severity(spark, root)),
-        ("check catalog in mart", lambda: jobs.check_kev_in_mart(spark, root)),
-        ("check coverage grows", lambda: jobs.check_coverage_monotone(spark, root)),
-        ("check backtest complete", lambda: jobs.check_backtest_complete(spark, root)),
-        ("check freshness", lambda: jobs.check_freshness(spark, root)),
-        ("export", lambda: export_json(spark, root, out_dir)),
+    waves = [
+        [
+            ("ingest nvd", lambda: ws.nvd_store),
+            ("ingest kev", lambda: ws.kev_catalog),
+            ("ingest epss", lambda: ws.epss_store),
+            ("refresh osv", lambda: ws.osv_cache),
+            ("scan assets", lambda: ws.asset_packages),
+        ],
+        [("build mart", lambda: ws.mart_wide)],
+        [("rank priorities", lambda: ws.priorities), ("backtest", lambda: ws.backtest_coverage)],
+        [("findings", lambda: ws.findings)],
+        [
+            ("check contract", lambda: jobs.check_contract(spark, root)),
+            ("check severity", lambda: jobs.check_severity(spark, root)),
+            ("check catalog in mart", lambda: jobs.check_kev_in_mart(spark, root)),
+            ("check coverage grows", lambda: jobs.check_coverage_monotone(spark, root)),
+            ("check backtest complete", lambda: jobs.check_backtest_complete(spark, root)),
+            ("check freshness", lambda: jobs.check_freshness(spark, root)),
+        ],
+        [("export", lambda: export_json(spark, root, out_dir))],
     ]
-    results = []
-    for name, run in steps:
+
+    def run_step(step):
+        name, run = step
         t0 = time.time()
         try:
             rows = run().count()
-            results.append((name, "ok", rows, round(time.time() - t0, 3), None))
+            return (name, "ok", rows, round(time.time() - t0, 3), None)
         except Exception as err:
-            results.append((name, "failed", None, round(time.time() - t0, 3), str(err)[:500]))
+            return (name, "failed", None, round(time.time() - t0, 3), str(err)[:500])
+
+    steps = [step for wave in waves for step in wave]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        results = list(pool.map(run_step, steps))
     return spark.createDataFrame(results, STEP_SCHEMA).withColumn("seconds", F.col("seconds").cast("double"))

@@ -9,8 +9,8 @@ executor loss. One workspace is kept per (session, source folder, parameters).
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,34 @@ from patchwise.sources.tables import read_table
 _WORKSPACES: dict[tuple, "Workspace"] = {}
 
 
+class cached_property:
+    """A per-workspace table built at most once, also when several threads ask for it.
+
+    Independent steps of the daily job run concurrently; a lock per table
+    makes the second caller wait for the first build instead of repeating it.
+    """
+
+    def __init__(self, fn):
+        self.fn = fn
+        self.name = fn.__name__
+        self.__doc__ = fn.__doc__
+
+    def __set_name__(self, owner, name):
+        self.name = name
+
+    def __get__(self, obj, owner=None):
+        if obj is None:
+            return self
+        if self.name in obj.__dict__:
+            return obj.__dict__[self.name]
+        with obj._guard:
+            lock = obj._locks.setdefault(self.name, threading.Lock())
+        with lock:
+            if self.name not in obj.__dict__:
+                obj.__dict__[self.name] = self.fn(obj)
+        return obj.__dict__[self.name]
+
+
 def workspace(spark: SparkSession, root: str, params: Params | None = None) -> "Workspace":
     params = params or Params()
     key = (spark.sparkContext.applicationId, root.rstrip("/"), params)
@@ -37,6 +65,8 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.params = params.validate()
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
         self.run_id = f"{spark.sparkContext.applicationId}/run-{uuid.uuid4().hex[:12]}"
 
     def log(self, rows: DataFrame) -> None:
