@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchwise.functions.times import ntz
 from patchwise.functions.nested import first_english, vulnerable_cpes
 from patchwise.functions.text import is_cve_id
 
@@ -183,7 +184,7 @@ def sync_window(load_history: DataFrame, now: dt.datetime, force: bool = False,
     syncs re-read one day before the mark to absorb clock skew.
     """
     mark = load_history.filter(F.col("source") == "nvd_sync").agg(F.max("covered_until").alias("mark"))
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz(now)
     full = F.lit(force) | F.col("mark").isNull() | (F.col("mark") < now_lit - F.expr(f"INTERVAL {full_after_days} DAYS"))
     return mark.select(
         F.when(full, "full").otherwise("incremental").alias("mode"),

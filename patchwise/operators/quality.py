@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patchwise.functions.times import ntz
+
 
 def _text(col):
     return F.coalesce(F.col(col).cast("string"), F.lit(""))
@@ -88,11 +90,11 @@ def check_row_count(tables: dict[str, DataFrame], expected: dict[str, int]) -> D
 def check_freshness(latest: dict[str, DataFrame], as_of: dt.datetime, warn_days: int = 2, error_days: int = 7) -> DataFrame:
     """`latest` maps a source to a one-column DataFrame of load times."""
     out = None
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz(as_of)
     for source, times in latest.items():
         rows = times.agg(F.max(times.columns[0]).alias("latest")).select(F.lit(source).alias("source"), "latest")
         out = rows if out is None else out.unionByName(rows)
-    age_micros = F.unix_micros(as_of_lit.cast("timestamp")) - F.unix_micros(F.col("latest").cast("timestamp"))
+    age_micros = F.timestamp_diff("MICROSECOND", F.col("latest"), as_of_lit)
     age = F.floor(age_micros / F.lit(3_600_000_000)).cast("bigint")
 
     def older(days: int):

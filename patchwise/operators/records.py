@@ -179,7 +179,10 @@ def latest_assessment(entries):
         coord,
         lambda s: F.struct(
             s["assessed_at"].isNull().alias("no_time"),
-            F.coalesce(-F.unix_micros(s["assessed_at"].cast("timestamp")), F.lit(0)).alias("neg_time"),
+            F.coalesce(
+                -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), s["assessed_at"]),
+                F.lit(0),
+            ).alias("neg_time"),
             s["source"].isNull().alias("s0"),
             F.coalesce(s["source"], big).alias("s1"),
             s["exploitation"].isNull().alias("e0"),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchwise.functions.times import ntz
 from patchwise.operators.backtest import STRATEGIES
 
 
@@ -37,7 +38,7 @@ def top_priorities(
     if product is not None:
         rows = rows.filter(F.col("product").ilike(f"%{product}%"))
     if since is not None:
-        rows = rows.filter(F.col("published") >= F.lit(since).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("published") >= ntz(since))
     return rows.orderBy("priority_rank").limit(n).select(*REPORT_COLUMNS)
 
 

@@ -13,6 +13,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchwise.functions.times import ntz
 from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, quality, records, reports
 from patchwise.params import Params
 from patchwise.plans.workspace import Workspace, workspace
@@ -67,7 +68,7 @@ def nvd_change_counts(spark, root):
 def nvd_upsert(spark, root, cutover: dt.datetime = NVD_UPSERT_FROM):
     """The store of earlier batches merged with the later landings (later-or-equal wins)."""
     ws = _ws(spark, root)
-    before = F.col("landed_at") < F.lit(cutover).cast("timestamp_ntz")
+    before = F.col("landed_at") < ntz(cutover)
     store = nvd.merge_batches(nvd.accepted_rows(ws.nvd_prepared.filter(before)))
     incoming = nvd.reduce_incoming(ws.nvd_prepared.filter(~before))
     return nvd.upsert(store.select(*nvd.STORE_COLUMNS), incoming.select(*nvd.STORE_COLUMNS))
@@ -170,7 +171,7 @@ def epss_replace_day(spark, root, day: dt.date = EPSS_REPLACE_DAY, before: dt.da
     """Stored scores of earlier loads with one day replaced by its latest accepted load."""
     ws = _ws(spark, root)
     scores = ws.table("epss_scores")
-    store = epss.ingest(scores.filter(F.col("loaded_at") < F.lit(before).cast("timestamp_ntz")), ws.params.epss_min_rows)
+    store = epss.ingest(scores.filter(F.col("loaded_at") < ntz(before)), ws.params.epss_min_rows)
     new_rows = epss.ingest(scores.filter(F.col("score_date") == F.lit(day).cast("date")), ws.params.epss_min_rows)
     return epss.replace_day(store, new_rows, day)
 
@@ -397,7 +398,7 @@ def asset_replace(spark, root, cutover: dt.datetime = ASSET_RESCAN_FROM):
     """Per-asset replacement after a rescan: successful rescans replace, failures keep."""
     ws = _ws(spark, root)
     reports_all = ws.table("resolver_reports")
-    cut = F.lit(cutover).cast("timestamp_ntz")
+    cut = ntz(cutover)
     old_chosen = deps.latest_reports(reports_all.filter(F.col("resolved_at") < cut), ws.assets)
     old = ws.packages_for(old_chosen)
     later = reports_all.filter(F.col("resolved_at") >= cut).join(

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchwise.functions.times import ntz
 from patchwise.functions.text import normalise_path
 from patchwise.operators import backtest, deps, epss, findings, kev, loadlog, mart, nvd, priority, requirements
 from patchwise.params import Params
@@ -178,7 +179,7 @@ class Workspace:
         return backtest.reach(self.backtest_dates, self.kev_clean, self.mart_wide, self.epss_store)
 
     def now_lit(self):
-        return F.lit(self.params.now).cast("timestamp_ntz")
+        return ntz(self.params.now)
 
     def day(self, value: dt.date):
         return F.lit(value).cast("date")

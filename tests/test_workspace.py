@@ -31,3 +31,17 @@ def test_contract_breaks_are_refused(spark):
     ok_types = spark.createDataFrame([(None, True)], "cve_id string, in_kev boolean")
     with pytest.raises(loadlog.ContractError, match="NULL in cve_id"):
         loadlog.enforce(ok_types, "cve_id string, in_kev boolean", ["cve_id"], "t")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from patchwise.plans import jobs
+
+    root = data_dir("sf0.001")
+    utc = sorted(jobs.check_freshness(spark, root).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = sorted(jobs.check_freshness(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == utc
