@@ -10,9 +10,10 @@ Progress lives in the stream's checkpoint folder, so a restart resumes after
 the last committed micro-batch. Applying a micro-batch is idempotent: a
 score load only replaces its day when it is later than the stored load, and
 a feed already applied is skipped. A micro-batch re-run after a failure
-therefore changes nothing twice. The record store and the small indexes are
-written as new versions; the current version of each is the one named last
-in its version log.
+therefore changes nothing twice. Both stores are partitioned (scores by day,
+records by a hash bucket of the CVE id) and a micro-batch overwrites only the
+partitions it touches; the small indexes are written as new versions, the
+current one being the one named last in its version log.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from patchwise.operators import epss, nvd
 from patchwise.sources.tables import SCHEMAS
@@ -149,28 +150,63 @@ def epss_stream(
     return spark.read.schema(EPSS_STORE_SCHEMA).parquet(store_path).select(*epss.STORED)
 
 
+STORE_BUCKETS = 64
+
+
+def _bucket(col) -> "F.Column":
+    """Fixed hash bucket of a CVE id; the store is partitioned by it."""
+    return F.pmod(F.xxhash64(col), F.lit(STORE_BUCKETS)).cast("int")
+
+
 def nvd_stream(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, file_filter: str | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int = 1,
+    file_filter: str | None = None,
 ) -> DataFrame:
     """Apply every landed record batch under `source`; return the merged store.
 
     Each feed is deduplicated, validated and refused as a unit; an accepted
     feed merges with the later-or-equal rule. A feed already applied is
-    skipped, so re-delivery changes nothing.
+    skipped, so re-delivery changes nothing. The store is partitioned by a
+    fixed hash bucket of the CVE id: a micro-batch reads and overwrites only
+    the buckets its records fall in, so the cost of a batch follows the batch,
+    not the store.
     """
-    store = VersionedTable(spark, f"{root}/nvd_store", _store_schema(spark))
+    store_path = f"{root}/nvd_store"
+    schema = _store_schema(spark)
+    bucketed = StructType(schema.fields + [StructField("bucket", IntegerType())])
     applied = VersionedTable(spark, f"{root}/nvd_applied", "feed string, batch_landed_at timestamp_ntz")
 
+    def current(buckets: list[int]) -> DataFrame:
+        if applied.current_path() is None:
+            return spark.createDataFrame([], schema).withColumn("bucket", F.lit(0))
+        return (
+            spark.read.schema(bucketed)
+            .parquet(store_path)
+            .filter(F.col("bucket").isin(buckets))
+        )
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         prepared = nvd.prepare_records(batch).join(applied.read().select("feed"), "feed", "left_anti")
         accepted = nvd.accepted_rows(prepared)
         feeds = accepted.select("feed", "batch_landed_at").distinct().collect()
         if not feeds:
+            batch.unpersist()
             return
         incoming = nvd.merge_batches(accepted).select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)
-        merged = nvd.upsert(store.read(), incoming)
-        store.write(merged, batch_id)
+        incoming = incoming.withColumn("bucket", _bucket(F.col("cve_id"))).persist()
+        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        stored = current(buckets)
+        merged = nvd.upsert(stored.drop("bucket"), incoming.drop("bucket")).withColumn("bucket", _bucket(F.col("cve_id")))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(store_path)
+        )
         done = spark.createDataFrame([(r["feed"], r["batch_landed_at"]) for r in feeds], "feed string, batch_landed_at timestamp_ntz")
         applied.write(applied.read().unionByName(done), batch_id)
         sync = accepted.groupBy("feed", "batch_landed_at").agg(
@@ -187,6 +223,8 @@ def nvd_stream(
             ),
             batch_id,
         )
+        incoming.unpersist()
+        batch.unpersist()
 
     query = (
         _landed(spark, "nvd_records", files_per_trigger, file_filter)
@@ -197,7 +235,9 @@ def nvd_stream(
         .start()
     )
     query.awaitTermination()
-    return store.read()
+    if applied.current_path() is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store_path).select(*schema.fieldNames())
 
 
 def _store_schema(spark: SparkSession) -> StructType:
