@@ -117,11 +117,26 @@ def reach_summary(reach: DataFrame) -> DataFrame:
 
 
 def latest_loads(load_history: DataFrame) -> DataFrame:
-    w = Window.partitionBy("source").orderBy(F.col("loaded_at").desc(), F.col("version").desc_nulls_last())
-    return (
-        load_history.withColumn("_rn", F.row_number().over(w))
-        .filter("_rn = 1")
-        .select("source", "version", "row_count", F.date_format("loaded_at", "yyyy-MM-dd HH:mm").alias("loaded"))
+    """Latest load per source (ties: greatest version, NULL last).
+
+    A grouped maximum over a struct is combined per task before the shuffle,
+    so a source with most of the history does not land in one task.
+    """
+    latest = load_history.groupBy("source").agg(
+        F.max(
+            F.struct(
+                F.col("loaded_at"),
+                F.col("version").isNotNull().alias("has_version"),
+                F.col("version"),
+                F.col("row_count"),
+            )
+        ).alias("_l")
+    )
+    return latest.select(
+        "source",
+        F.col("_l.version").alias("version"),
+        F.col("_l.row_count").alias("row_count"),
+        F.date_format("_l.loaded_at", "yyyy-MM-dd HH:mm").alias("loaded"),
     )
 
 
