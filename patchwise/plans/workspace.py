@@ -8,7 +8,6 @@ executor loss. One workspace is kept per (session, source folder, parameters).
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
 import uuid
 
@@ -178,12 +177,6 @@ class Workspace:
     def backtest_reach(self) -> DataFrame:
         return backtest.reach(self.backtest_dates, self.kev_clean, self.mart_wide, self.epss_store)
 
-    def now_lit(self):
-        return ntz(self.params.now)
-
-    def day(self, value: dt.date):
-        return F.lit(value).cast("date")
-
     # --- dependencies ---------------------------------------------------------
 
     @cached_property
