@@ -7,6 +7,8 @@ with higher-order array functions. No shuffle is needed for any of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -215,6 +217,15 @@ def max_v31_score(entries: Column, publisher: Column, provider: str) -> Column:
     )
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once.
+
+    An expression (or a column that the optimizer merges into this one) used inside a
+    function over an array would be worked out again for every element.
+    """
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
 def products(cpes: Column) -> Column:
     """Vendor and product (4th and 5th ':' fields) of each CPE, missing fields dropped,
     as a sorted list of (vendor, product, strings) with one entry per distinct pair."""
@@ -230,18 +241,20 @@ def products(cpes: Column) -> Column:
             lambda p: p["vendor"].isNotNull() & p["product"].isNotNull(),
         )
     )
-    # Run-length count over the sorted pairs: a run starts where the pair changes.
-    n = F.size(pairs)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.try_element_at(pairs, i) != F.try_element_at(pairs, i - 1)),
-    )
-    counted = F.transform(
-        starts,
-        lambda s, k: F.struct(
-            F.try_element_at(pairs, s)["vendor"].alias("vendor"),
-            F.try_element_at(pairs, s)["product"].alias("product"),
-            (F.coalesce(F.try_element_at(starts, k + 2), n + 1) - s).alias("n"),
-        ),
-    )
-    return F.when(n > 0, counted).otherwise(F.array().cast("array<struct<vendor: string, product: string, n: int>>"))
+
+    def starts(own: Column) -> Column:
+        """Positions where the pair changes; runs of equal pairs lie between them."""
+        places = F.when(F.size(own) > 0, F.sequence(F.lit(1), F.size(own))).otherwise(F.array().cast("array<int>"))
+        return F.filter(places, lambda i: (i == 1) | (F.try_element_at(own, i) != F.try_element_at(own, i - 1)))
+
+    def counted(own: Column, at: Column) -> Column:
+        return F.transform(
+            at,
+            lambda s, k: F.struct(
+                F.try_element_at(own, s)["vendor"].alias("vendor"),
+                F.try_element_at(own, s)["product"].alias("product"),
+                (F.coalesce(F.try_element_at(at, k + 2), F.size(own) + 1) - s).alias("n"),
+            ),
+        )
+
+    return bound(pairs, lambda own: bound(starts(own), lambda at: counted(own, at)))

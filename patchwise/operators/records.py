@@ -87,7 +87,8 @@ def headline_columns() -> list:
     v3, v4, v2 = F.col("_v3"), F.col("_v4"), F.col("_v2")
     nvd31, cna31 = F.col("nvd31_score"), F.col("cna31_score")
     return [
-        F.coalesce(v3["score"], v4["score"], v2["score"]).alias("cvss_score"),
+        # One family gives score, severity and version together, also where its score is missing.
+        F.when(v3.isNotNull(), v3["score"]).when(v4.isNotNull(), v4["score"]).otherwise(v2["score"]).alias("cvss_score"),
         F.when(v3.isNotNull(), v3["severity"])
         .when(v4.isNotNull(), v4["severity"])
         .otherwise(v2["severity"])

@@ -169,13 +169,14 @@ def dataset_status(nvd_store: DataFrame, kev_catalog: DataFrame, epss_store: Dat
 
 def cvss_disagreement(mart_wide: DataFrame) -> DataFrame:
     both = mart_wide.filter(F.col("nvd31_score").isNotNull() & F.col("cna31_score").isNotNull())
-    nvd, cna = F.col("nvd31_score"), F.col("cna31_score")
+    # Scores have one decimal; as doubles, 4.1 - 3.1 is less than 1.
+    nvd, cna = F.col("nvd31_score").cast("decimal(3,1)"), F.col("cna31_score").cast("decimal(3,1)")
     n = F.count(F.lit(1))
     return both.agg(
         n.alias("cves"),
         F.try_divide(F.count_if(nvd != cna), n).alias("differ"),
-        F.try_divide(F.count_if(F.abs(nvd - cna) >= 1.0), n).alias("differ_by_1"),
-        F.try_divide(F.count_if((nvd >= 7.0) != (cna >= 7.0)), n).alias("straddle_7"),
+        F.try_divide(F.count_if(F.abs(nvd - cna) >= 1), n).alias("differ_by_1"),
+        F.try_divide(F.count_if((nvd >= 7) != (cna >= 7)), n).alias("straddle_7"),
     ).select(F.col("cves").cast("bigint"), "differ", "differ_by_1", "straddle_7")
 
 
@@ -273,10 +274,12 @@ def vendor_summary(priorities_wide: DataFrame) -> DataFrame:
 
     A few vendors hold a large share of CVEs; the grouped aggregate combines
     partial counts per task before the shuffle, so a hot vendor costs no more
-    than its share of rows.
+    than its share of rows. The catalog writes supplier names with capitals and
+    spaces, product strings in lower case with underscores; both count as one vendor.
     """
+    vendor = F.regexp_replace(F.lower(F.trim("vendor")), r"\s+", "_")
     return (
-        priorities_wide.groupBy("vendor")
+        priorities_wide.groupBy(vendor.alias("vendor"))
         .agg(
             F.count(F.lit(1)).alias("cves"),
             F.count_if("in_kev").alias("in_kev"),

@@ -11,6 +11,8 @@ short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,11 +109,10 @@ def reachable(
     visited = starts.select("asset", "path").distinct().withColumn("depth", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
     frontier = visited
     kept = [visited]
-    for depth in range(1, max_files + 2):
-        over = visited.groupBy("asset").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_files)
+    for depth in count(1):
+        # The search goes on past the limit: a missing file further on decides the failure.
         step = (
-            frontier.join(over, "asset", "left_anti")
-            .join(edges, ["asset", "path"])
+            frontier.join(edges, ["asset", "path"])
             .select("asset", F.col("next").alias("path"))
             .distinct()
             .join(visited, ["asset", "path"], "left_anti")

@@ -604,7 +604,7 @@ def epss_day_stream(spark, root):
     from patchwise.session import new_location
     from patchwise.streaming.stores import epss_stream
 
-    return epss_stream(spark, root, new_location(spark, "epss-stream"), file_filter="epss_scores.parquet")
+    return epss_stream(spark, f"{root}/epss_scores.parquet", new_location(spark, "epss-stream"), files_per_trigger=1000)
 
 
 def nvd_change_stream(spark, root):
@@ -612,7 +612,7 @@ def nvd_change_stream(spark, root):
     from patchwise.session import new_location
     from patchwise.streaming.stores import nvd_stream
 
-    store = nvd_stream(spark, root, new_location(spark, "nvd-stream"), file_filter="nvd_records.parquet")
+    store = nvd_stream(spark, f"{root}/nvd_records.parquet", new_location(spark, "nvd-stream"), files_per_trigger=1000)
     return store.select(*nvd.STORE_COLUMNS)
 
 

@@ -9,6 +9,6 @@ WITH d AS (
 b AS (SELECT d.* FROM d JOIN cve_mart USING (cve_id) WHERE nvd IS NOT NULL AND cna IS NOT NULL)
 SELECT count(*) AS cves,
        count(*) FILTER (WHERE nvd <> cna) / nullif(count(*), 0) AS differ,
-       count(*) FILTER (WHERE abs(nvd - cna) >= 1.0) / nullif(count(*), 0) AS differ_by_1,
+       count(*) FILTER (WHERE abs(nvd::DECIMAL(3,1) - cna::DECIMAL(3,1)) >= 1) / nullif(count(*), 0) AS differ_by_1,
        count(*) FILTER (WHERE (nvd >= 7.0) <> (cna >= 7.0)) / nullif(count(*), 0) AS straddle_7
 FROM b

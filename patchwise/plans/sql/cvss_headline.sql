@@ -8,7 +8,7 @@ WITH d AS (
     GROUP BY cve_id
 )
 SELECT s.cve_id,
-       coalesce(c3.score, c4.score, c2.score) AS cvss_score,
+       CASE WHEN c3.cve_id IS NOT NULL THEN c3.score WHEN c4.cve_id IS NOT NULL THEN c4.score ELSE c2.score END AS cvss_score,
        CASE WHEN c3.cve_id IS NOT NULL THEN c3.severity WHEN c4.cve_id IS NOT NULL THEN c4.severity ELSE c2.severity END AS cvss_severity,
        CASE WHEN c3.cve_id IS NOT NULL THEN '3' WHEN c4.cve_id IS NOT NULL THEN '4' WHEN c2.cve_id IS NOT NULL THEN '2' END AS cvss_version,
        c3.score AS cvss3_score, c3.vector AS cvss3_vector, c3.severity AS cvss3_severity, c3.provider AS cvss3_provider,

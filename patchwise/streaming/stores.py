@@ -1,51 +1,49 @@
 """Continuous loading of landed score files and record batches.
 
-Both streams read landed Parquet files with Structured Streaming and apply
-each micro-batch with `foreachBatch`, using the same validation and merge
-rules as the batch jobs. A load (score day and load time) or a record batch
-(feed) is judged as a unit; landed files hold whole loads, so a micro-batch
-never splits one.
-
-Progress lives in the stream's checkpoint folder, so a restart resumes after
-the last committed micro-batch. Applying a micro-batch is idempotent: a
-score load only replaces its day when it is later than the stored load, and
-a feed already applied is skipped. A micro-batch re-run after a failure
-therefore changes nothing twice. Both stores are partitioned (scores by day,
-records by a hash bucket of the CVE id) and a micro-batch overwrites only the
-partitions it touches; the small indexes are written as new versions, the
-current one being the one named last in its version log.
+Both streams read landed Parquet files with Structured Streaming. A score load
+(score day and load time) or a record batch (feed) is judged as a unit, but its
+rows may arrive in any number of files and micro-batches. So every micro-batch
+first stages its rows, and what it touches is then judged again from all rows
+staged so far, with the same rules as the batch jobs.
+
+Progress lives in the stream's checkpoint folder. A micro-batch writes its staged
+rows and its load-log rows under its own number, so that a re-run after a failure
+replaces them, and names the valid loads last. Nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from patchwise.operators import epss, nvd
 from patchwise.sources.tables import SCHEMAS
 
 
+def _read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at `path`, or an empty one if nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table written as whole versions under `root`; a small log names the current one."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("seq bigint, version string").parquet(f"{self.root}/_versions")
-        except Exception:
-            return None
-
     def current_path(self) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return f"{self.root}/{row[0]['version']}" if row else None
+        log = _read_if_written(self.spark, f"{self.root}/_versions", "seq bigint, version string")
+        row = log.orderBy(F.col("seq").desc()).first()
+        return f"{self.root}/{row['version']}" if row else None
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -53,13 +51,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def write(self, df: DataFrame, seq: int, partition_by: list[str] | None = None) -> None:
+    def write(self, df: DataFrame, seq: int) -> None:
         """Write a new version, then name it in the log (the switch)."""
         version = f"v{seq:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{version}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         self.spark.createDataFrame([(seq, version)], "seq bigint, version string").write.mode("append").parquet(
             f"{self.root}/_versions"
         )
@@ -68,29 +63,38 @@ class VersionedTable:
 EPSS_STORE_SCHEMA = (
     "score_date date, cve_id string, epss double, percentile double, model_version string, loaded_at timestamp_ntz"
 )
-LOAD_LOG_SCHEMA = "source string, version string, row_count bigint, loaded_at timestamp_ntz, batch_id bigint"
+LOAD_LOG_SCHEMA = "source string, version string, row_count bigint, loaded_at timestamp_ntz, covered_until timestamp_ntz, batch int"
+
 
+def _staged(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All rows staged so far, with the number of the micro-batch that brought them."""
+    return _read_if_written(spark, path, f"{SCHEMAS[table]}, batch int")
 
-def _landed(spark: SparkSession, table: str, files_per_trigger: int, file_filter: str | None):
-    """Stream reader of landed Parquet files of one table, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    return reader
 
+def _stage(batch: DataFrame, path: str, batch_id: int, key: str) -> None:
+    """Keep the micro-batch's rows under its number, by `key` so that a later look at a few keys reads little."""
+    batch.write.mode("overwrite").partitionBy(key).parquet(f"{path}/batch={batch_id}")
 
-def _append_log(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
-    """Load-log rows of one micro-batch, written under its batch id (re-runs overwrite)."""
-    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{root}/load_log/batch={batch_id}"
-    )
+
+def _log_loads(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Load-log rows of one micro-batch, written under its number."""
+    rows.write.mode("overwrite").parquet(f"{root}/load_log/batch={batch_id}")
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root}/load_log")
-    except Exception:
-        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    """One row per accepted load, as last judged."""
+    log = _read_if_written(spark, f"{root}/load_log", LOAD_LOG_SCHEMA)
+    last = log.groupBy("source", "version", "loaded_at").agg(F.max("batch").alias("batch"))
+    return log.join(last, ["source", "version", "loaded_at", "batch"], "left_semi").drop("batch")
+
+
+def _run(spark: SparkSession, table: str, source: str, pattern: str | None, files: int, checkpoint: str, apply) -> None:
+    """Apply all landed files not seen before, `files` at a time."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    writer = reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def epss_stream(
@@ -103,59 +107,37 @@ def epss_stream(
 ) -> DataFrame:
     """Apply every landed score load under `source`; return the stored scores.
 
-    Each score day keeps its latest accepted load, whatever the order or
-    grouping of arrivals: a later accepted load replaces the day, an earlier
-    one is ignored, a refused one changes nothing. The store is partitioned
-    by day and only the replaced days are overwritten; a small day index
-    (one row per day) records which load each day holds.
+    Each score day keeps its latest accepted load, whatever the order or grouping
+    of arrivals. A micro-batch judges only the days it touches and overwrites only
+    those; a small index (one row per day) names the load that counts.
     """
-    store_path = f"{root}/epss_store"
+    landed, store_path = f"{root}/epss_landed", f"{root}/epss_store"
     index = VersionedTable(spark, f"{root}/epss_days", "score_date date, loaded_at timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        chosen = epss.latest_accepted_loads(batch, min_rows)
-        held = index.read()
-        newer = (
-            chosen.join(held.withColumnRenamed("loaded_at", "_held"), "score_date", "left")
-            .filter(F.col("_held").isNull() | (F.col("loaded_at") > F.col("_held")))
-            .select("score_date", "loaded_at")
-            .collect()
-        )
-        if not newer:
-            return
-        days = spark.createDataFrame([(r["score_date"], r["loaded_at"]) for r in newer], "score_date date, loaded_at timestamp_ntz")
-        fresh = batch.join(F.broadcast(days), ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
+        _stage(batch, landed, batch_id, "score_date")
+        staged = _staged(spark, landed, "epss_scores")
+        days = [row.score_date for row in staged.filter(F.col("batch") == batch_id).select("score_date").distinct().collect()]
+        touched = staged.filter(F.col("score_date").isin(days))
+        verdicts = epss.validate(touched, min_rows).filter("not refused").persist()
+        chosen = verdicts.groupBy("score_date").agg(F.max("loaded_at").alias("loaded_at"))
+        fresh = touched.join(chosen, ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("score_date").parquet(store_path)
-        index.write(held.join(days.select("score_date"), "score_date", "left_anti").unionByName(days), batch_id)
-        log = fresh.groupBy("score_date", "loaded_at").agg(F.count(F.lit(1)).alias("row_count")).select(
+        accepted = verdicts.select(
             F.lit("epss").alias("source"),
             F.col("score_date").cast("string").alias("version"),
-            F.col("row_count").cast("bigint"),
+            "row_count",
             "loaded_at",
+            F.lit(None).cast("timestamp_ntz").alias("covered_until"),
         )
-        _append_log(spark, root, log, batch_id)
+        _log_loads(accepted, root, batch_id)
+        index.write(index.read().filter(~F.col("score_date").isin(days)).unionByName(chosen), batch_id)
+        verdicts.unpersist()
 
-    query = (
-        _landed(spark, "epss_scores", files_per_trigger, file_filter)
-        .parquet(source)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoints/epss")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if index.current_path() is None:
-        return spark.createDataFrame([], EPSS_STORE_SCHEMA)
-    return spark.read.schema(EPSS_STORE_SCHEMA).parquet(store_path).select(*epss.STORED)
-
-
-STORE_BUCKETS = 64
-
-
-def _bucket(col) -> "F.Column":
-    """Fixed hash bucket of a CVE id; the store is partitioned by it."""
-    return F.pmod(F.xxhash64(col), F.lit(STORE_BUCKETS)).cast("int")
+    _run(spark, "epss_scores", source, file_filter, files_per_trigger, f"{root}/_checkpoints/epss", apply)
+    # A day whose only load turned out to be bad has files but no index row.
+    stored = _read_if_written(spark, store_path, EPSS_STORE_SCHEMA)
+    return stored.join(index.read(), ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
 
 
 def nvd_stream(
@@ -165,81 +147,35 @@ def nvd_stream(
     files_per_trigger: int = 1,
     file_filter: str | None = None,
 ) -> DataFrame:
-    """Apply every landed record batch under `source`; return the merged store.
-
-    Each feed is deduplicated, validated and refused as a unit; an accepted
-    feed merges with the later-or-equal rule. A feed already applied is
-    skipped, so re-delivery changes nothing. The store is partitioned by a
-    fixed hash bucket of the CVE id: a micro-batch reads and overwrites only
-    the buckets its records fall in, so the cost of a batch follows the batch,
-    not the store.
+    """Stage every landed record under `source`; return the merged store.
+
+    Later files can complete a feed or turn it into a refused one, so feeds are
+    deduplicated, validated and merged from all their staged rows. Delivering a
+    feed again changes nothing: repeats within a feed count once.
     """
-    store_path = f"{root}/nvd_store"
-    schema = _store_schema(spark)
-    bucketed = StructType(schema.fields + [StructField("bucket", IntegerType())])
-    applied = VersionedTable(spark, f"{root}/nvd_applied", "feed string, batch_landed_at timestamp_ntz")
-
-    def current(buckets: list[int]) -> DataFrame:
-        if applied.current_path() is None:
-            return spark.createDataFrame([], schema).withColumn("bucket", F.lit(0))
-        return (
-            spark.read.schema(bucketed)
-            .parquet(store_path)
-            .filter(F.col("bucket").isin(buckets))
-        )
+    landed = f"{root}/nvd_landed"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prepared = nvd.prepare_records(batch).join(applied.read().select("feed"), "feed", "left_anti")
-        accepted = nvd.accepted_rows(prepared)
-        feeds = accepted.select("feed", "batch_landed_at").distinct().collect()
-        if not feeds:
-            batch.unpersist()
-            return
-        incoming = nvd.merge_batches(accepted).select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)
-        incoming = incoming.withColumn("bucket", _bucket(F.col("cve_id"))).persist()
-        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        stored = current(buckets)
-        merged = nvd.upsert(stored.drop("bucket"), incoming.drop("bucket")).withColumn("bucket", _bucket(F.col("cve_id")))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(store_path)
-        )
-        done = spark.createDataFrame([(r["feed"], r["batch_landed_at"]) for r in feeds], "feed string, batch_landed_at timestamp_ntz")
-        applied.write(applied.read().unionByName(done), batch_id)
-        sync = accepted.groupBy("feed", "batch_landed_at").agg(
+        _stage(batch, landed, batch_id, "feed")
+        staged = _staged(spark, landed, "nvd_records")
+        touched = staged.filter(F.col("batch") == batch_id).select("feed").distinct()
+        accepted = nvd.accepted_rows(nvd.prepare_records(staged.join(touched, "feed", "left_semi").drop("batch")))
+        loads = accepted.groupBy("feed", "batch_landed_at").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("last_modified").alias("covered_until")
         )
-        _append_log(
-            spark,
-            root,
-            sync.select(
+        _log_loads(
+            loads.select(
                 F.lit("nvd").alias("source"),
                 F.col("feed").alias("version"),
-                F.col("row_count").cast("bigint"),
+                "row_count",
                 F.col("batch_landed_at").alias("loaded_at"),
+                "covered_until",
             ),
+            root,
             batch_id,
         )
-        incoming.unpersist()
-        batch.unpersist()
-
-    query = (
-        _landed(spark, "nvd_records", files_per_trigger, file_filter)
-        .parquet(source)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoints/nvd")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if applied.current_path() is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store_path).select(*schema.fieldNames())
-
 
-def _store_schema(spark: SparkSession) -> StructType:
-    empty = spark.createDataFrame([], SCHEMAS["nvd_records"])
-    return nvd.prepare_records(empty).select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS).schema
+    _run(spark, "nvd_records", source, file_filter, files_per_trigger, f"{root}/_checkpoints/nvd", apply)
+    staged = _staged(spark, landed, "nvd_records").drop("batch")
+    merged = nvd.merge_batches(nvd.accepted_rows(nvd.prepare_records(staged)))
+    return merged.select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)

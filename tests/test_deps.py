@@ -38,11 +38,12 @@ def pairs_of(spark, package, versions):
 
 
 def test_lowest_fix_above_the_installed_version(spark):
-    adv = table(spark, "osv_advisories", [advisory("GHSA-1", ["CVE-2024-0001"], "Django", [ev("0"), ev(fixed="2.2.10"), ev("3.0"), ev(fixed="3.0.3")])])
-    cache = deps.refresh(adv)
-    pairs = pairs_of(spark, "django", ["2.2", "2.2.9", "3.0.1", "4.0", "junk"])
+    # Fixes out of order, one of them a later patch of an old line, one a release candidate.
+    events = [ev(fixed="5.1"), ev("0"), ev(fixed="4.10.2"), ev(fixed="6.0rc1"), ev(fixed="4.9")]
+    cache = deps.refresh(table(spark, "osv_advisories", [advisory("GHSA-q", [], "Quill_Pen", events)]))
+    pairs = pairs_of(spark, "quill-pen", ["4.8.7", "4.9", "4.10.2", "5.1.post1", "6.0", "n/a"])
     got = {r["version"]: r["fixed_in"] for r in deps.fixed_in(pairs, cache).collect()}
-    assert got == {"2.2": "2.2.10", "2.2.9": "2.2.10", "3.0.1": "3.0.3", "4.0": None, "junk": None}
+    assert got == {"4.8.7": "4.9", "4.9": "4.10.2", "4.10.2": "5.1", "5.1.post1": "6.0rc1", "6.0": None, "n/a": None}
 
 
 def test_ranges_and_listed_versions_decide_matches(spark):
@@ -71,19 +72,16 @@ def test_two_advisories_of_one_cve_form_one_flaw(spark):
         spark,
         "osv_advisories",
         [
-            advisory("GHSA-x", ["CVE-2023-32681"], "requests", [ev("0"), ev(fixed="2.20.0")]),
-            advisory("PYSEC-y", ["CVE-2023-32681", "GHSA-x"], "requests", [ev("0"), ev(fixed="2.20.1")]),
-            advisory("GHSA-z", ["CVE-2024-35195"], "requests", [ev("0"), ev(fixed="2.32.4")]),
+            advisory("PYSEC-k", ["CVE-2025-6001"], "ink", [ev("0"), ev(fixed="1.4")]),
+            advisory("GHSA-k", ["CVE-2025-6001"], "ink", [ev("0"), ev(fixed="1.3")]),
+            advisory("GHSA-m", ["CVE-2025-6002"], "ink", [ev("1.2"), ev(last_affected="1.2")]),
         ],
     )
-    cache = deps.refresh(adv)
-    pairs = pairs_of(spark, "requests", ["2.19.0"])
-    flaws = {r["vuln_key"]: r for r in deps.flaw_fixes(pairs, cache).collect()}
-    assert set(flaws) == {"CVE-2023-32681", "CVE-2024-35195"}
-    assert flaws["CVE-2023-32681"]["fixed_in"] == "2.20.1"
-    assert flaws["CVE-2023-32681"]["osv_ids"] == ["GHSA-x", "PYSEC-y"]
-    summary = deps.pair_summary(deps.flaw_fixes(pairs, cache)).collect()[0]
-    assert summary["upgrade_to"] == "2.32.4" and summary["vuln_count"] == 2
+    flaws = deps.flaw_fixes(pairs_of(spark, "ink", ["1.2"]), deps.refresh(adv))
+    got = {r["vuln_key"]: (r["osv_ids"], r["fixed_in"]) for r in flaws.collect()}
+    assert got == {"CVE-2025-6001": (["GHSA-k", "PYSEC-k"], "1.4"), "CVE-2025-6002": (["GHSA-m"], None)}
+    summary = deps.pair_summary(flaws).collect()[0]
+    assert (summary["upgrade_to"], summary["vuln_count"]) == ("1.4", 2)
 
 
 def test_flaw_key_prefers_smallest_cve_then_smallest_id(spark):

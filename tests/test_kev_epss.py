@@ -25,21 +25,20 @@ def entry(cve, version="2026.10.01", released="2026-10-01 00:00:00", **kw):
     return row
 
 
-def test_every_problem_of_a_catalog_is_reported(spark):
+def test_problems_are_found_per_catalog_version(spark):
     rows = [
-        entry("CVE-2024-0001"),
-        entry("CVE-2024-0001"),
-        entry("CVE-24-1"),
-        entry("CVE-2024-0002", date_added="09/01/2026"),
-        entry("CVE-2024-0003", product=" "),
-    ]
-    problems = sorted((r["cve_id"], r["problem"]) for r in kev.validate(table(spark, "kev_entries", rows)).collect())
-    assert problems == [
-        ("CVE-2024-0001", "repeated id"),
-        ("CVE-2024-0002", "bad date"),
-        ("CVE-2024-0003", "missing field"),
-        ("CVE-24-1", "bad id"),
+        entry("CVE-2025-5001", version="w1"),
+        entry("CVE-2025-5001", version="w2"),  # once in each version: no repeat
+        entry("CVE-2025-5002", version="w2", date_added="2026-13-40"),
+        entry("cve-2025-5003", version="w1"),
+        entry("CVE-2025-5004", version="w2", vendor_project=None),
     ]
+    found = {(r["catalog_version"], r["cve_id"], r["problem"]) for r in kev.validate(table(spark, "kev_entries", rows)).collect()}
+    assert found == {
+        ("w1", "cve-2025-5003", "bad id"),
+        ("w2", "CVE-2025-5002", "bad date"),
+        ("w2", "CVE-2025-5004", "missing field"),
+    }
 
 
 def test_a_shrunken_catalog_is_refused_and_the_old_one_stays(spark):
@@ -72,11 +71,12 @@ def test_bad_loads_are_refused_and_leave_the_day(spark):
         assert epss.validate(scores).filter("refused").count() == 1
 
 
-def test_retention_keeps_recent_days_and_month_firsts(spark):
-    days = ["2026-01-01", "2026-01-15", "2026-02-02", "2026-02-20", "2026-03-01", "2026-03-20"]
-    stored = table(spark, "epss_scores", [score(d, "CVE-2024-0001", 0.1) for d in days])
-    kept = {str(r["score_date"]): r["kept"] for r in epss.retention(stored, 35).collect()}
-    assert [d for d, k in kept.items() if not k] == ["2026-01-15"]
+def test_retention_counts_back_from_the_last_stored_day(spark):
+    # Ten days back from 30 June is 20 June, which stays; the 12th and 19th go, the 5th is June's first stored day.
+    days = ["2025-05-31", "2025-06-05", "2025-06-12", "2025-06-19", "2025-06-20", "2025-06-30"]
+    stored = table(spark, "epss_scores", [score(d, "CVE-2025-5005", 0.2) for d in days])
+    kept = {str(r["score_date"]) for r in epss.retention(stored, 10).filter("kept").collect()}
+    assert kept == {"2025-05-31", "2025-06-05", "2025-06-20", "2025-06-30"}
 
 
 def test_backfill_picks_the_earliest_available_day_of_each_missing_month(spark):

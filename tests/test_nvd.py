@@ -11,14 +11,22 @@ def store_of(spark, rows):
     return {r["cve_id"]: r for r in nvd.merge_batches(nvd.accepted_rows(prepared)).collect()}
 
 
-def test_an_older_version_landing_later_is_ignored(spark):
+def test_the_newest_version_wins_in_any_order_of_landing(spark):
+    # Three versions of one record in three feeds; the number is the day of its last change.
+    for order in ([9, 4, 6], [4, 9, 6], [6, 4, 9]):
+        rows = [
+            record("CVE-2025-8001", feed=f"page-{day}", landed=f"2026-08-0{i + 1} 06:00:00", last_modified=ts(f"2025-11-0{day} 12:00:00"))
+            for i, day in enumerate(order)
+        ]
+        assert store_of(spark, rows)["CVE-2025-8001"]["feed"] == "page-9"
+
+
+def test_a_version_without_a_time_never_replaces_one_with_a_time(spark):
     rows = [
-        record("CVE-2024-0001", feed="march", landed="2026-03-01 00:00:00", last_modified=ts("2024-03-01 00:00:00"), vuln_status="Modified"),
-        record("CVE-2024-0001", feed="february", landed="2026-03-02 00:00:00", last_modified=ts("2024-02-01 00:00:00"), vuln_status="Analyzed"),
+        record("CVE-2025-8002", feed="dated", landed="2026-08-01 06:00:00"),
+        record("CVE-2025-8002", feed="undated", landed="2026-08-02 06:00:00", last_modified=None),
     ]
-    assert store_of(spark, rows)["CVE-2024-0001"]["feed"] == "march"
-    later = rows + [record("CVE-2024-0001", feed="april", landed="2026-04-01 00:00:00", last_modified=ts("2024-04-01 00:00:00"))]
-    assert store_of(spark, later)["CVE-2024-0001"]["feed"] == "april"
+    assert store_of(spark, rows)["CVE-2025-8002"]["feed"] == "dated"
 
 
 def test_a_bad_batch_is_refused_whole(spark):

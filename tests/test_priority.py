@@ -3,63 +3,58 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from patchwise.operators import mart, priority, records
+from patchwise.operators import mart, priority, records, reports
 from patchwise.params import Params
+from patchwise.sources.tables import read_table
 from tests.builders import cvss, metrics, record, table, ts
+from tests.conftest import data_dir
 
-V_FULL = "CVSS:3.1/AV:N/AC:L/PR:N/UI:N/S:U/C:H/I:H/A:H"
-# Total impact, but user interaction is needed, so not automatable.
-V_TOTAL_MANUAL = "CVSS:3.1/AV:N/AC:L/PR:N/UI:R/S:U/C:H/I:H/A:N"
-
-SSVC = [
-    ("none", "no", "partial", "track", "track", "track"), ("none", "no", "total", "track", "track", "track*"),
-    ("none", "yes", "partial", "track", "track", "attend"), ("none", "yes", "total", "track", "track", "attend"),
-    ("poc", "no", "partial", "track", "track", "track*"), ("poc", "no", "total", "track", "track*", "attend"),
-    ("poc", "yes", "partial", "track", "track", "attend"), ("poc", "yes", "total", "track", "track*", "attend"),
-    ("active", "no", "partial", "track", "track", "attend"), ("active", "no", "total", "track", "attend", "act"),
-    ("active", "yes", "partial", "attend", "attend", "act"), ("active", "yes", "total", "attend", "act", "act"),
-]
-F3, U = "3 days & forensic investigation", "fix on system upgrade"
-DEADLINES = [
-    ("no", "no", U, U, "60 days", "60 days"), ("no", "yes", "60 days", "14 days", "14 days", "3 days"),
-    ("yes", "no", "14 days", "14 days", "14 days", F3), ("yes", "yes", "14 days", F3, "3 days", F3),
-]
+V_REMOTE = "CVSS:3.1/AV:N/AC:L/PR:N/UI:N/S:U/C:L/I:N/A:N"
 
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    ssvc = [
-        {"exploitation": e, "automatable": a, "technical_impact": t, "mission_impact": m, "decision": d}
-        for e, a, t, lo, me, hi in SSVC
-        for m, d in zip(["low", "medium", "high"], [lo, me, hi])
-    ]
-    dl = [
-        {"in_kev": k, "publicly_exposed": x, "automatable": a, "technical_impact": t, "remediation": r}
-        for k, x, *rs in DEADLINES
-        for (a, t), r in zip([("no", "partial"), ("no", "total"), ("yes", "partial"), ("yes", "total")], rs)
-    ]
-    return table(spark, "ssvc_rules", ssvc), table(spark, "deadline_rules", dl)
+    return tuple(read_table(spark, data_dir("sf0.001"), name) for name in ("ssvc_rules", "deadline_rules"))
 
 
-def test_score_choice_prefers_primary_then_publisher_then_newer(spark):
-    rows = [
-        record("CVE-2024-0001", metrics=metrics(cvssMetricV31=[cvss("3.1", 7.5, V_FULL), cvss("3.1", 9.8, V_FULL, source="cna@vendor.example", kind="Secondary")])),
-        record("CVE-2024-0002", metrics=metrics(cvssMetricV31=[cvss("3.1", 5.3, V_FULL, source="cna@vendor.example", kind="Secondary"), cvss("3.1", 9.0, V_FULL, source="other@x", kind="Secondary")])),
-        record("CVE-2024-0003", metrics=metrics(cvssMetricV30=[cvss("3.0", 8.8, V_FULL)], cvssMetricV31=[cvss("3.1", 8.1, V_FULL)])),
-        record("CVE-2024-0004", metrics=metrics(cvssMetricV40=[cvss("4.0", 6.9, "CVSS:4.0/AV:N")], cvssMetricV2=[cvss("2.0", 4.3, "AV:N/AC:M/Au:N/C:P/I:N/A:N")])),
-        record("CVE-2024-0005", metrics="not json"),
-    ]
-    store = table(spark, "nvd_records", rows).withColumn("cpes", F.array().cast("array<string>"))
-    got = {r["cve_id"]: r for r in records.cvss_headline(store).collect()}
-    assert got["CVE-2024-0001"]["cvss_score"] == 7.5 and got["CVE-2024-0001"]["cvss3_sources_disagree"] is True
-    assert got["CVE-2024-0002"]["cvss_score"] == 5.3 and got["CVE-2024-0002"]["cvss3_provider"] == "cna"
-    assert got["CVE-2024-0003"]["cvss_score"] == 8.1
-    assert got["CVE-2024-0004"]["cvss_score"] == 6.9 and got["CVE-2024-0004"]["cvss_version"] == "4"
-    assert got["CVE-2024-0005"]["cvss_score"] is None
+def _headline(spark, **own_metrics):
+    row = record("CVE-2025-7001", metrics=metrics(**own_metrics))
+    store = table(spark, "nvd_records", [row]).withColumn("cpes", F.array().cast("array<string>"))
+    return records.cvss_headline(store).collect()[0]
+
+
+def test_the_higher_of_two_primary_scores_is_chosen(spark):
+    got = _headline(spark, cvssMetricV31=[cvss("3.1", 5.9, V_REMOTE), cvss("3.1", 6.1, V_REMOTE)])
+    assert (got["cvss_score"], got["cvss3_provider"], got["cvss3_sources_disagree"]) == (6.1, "nvd", None)
+
+
+def test_score_and_severity_come_from_one_family(spark):
+    unscored = cvss("3.1", None, V_REMOTE, severity="MEDIUM")
+    got = _headline(spark, cvssMetricV31=[unscored], cvssMetricV40=[cvss("4.0", 8.2, "CVSS:4.0/AV:A", severity="HIGH")])
+    assert (got["cvss_version"], got["cvss_severity"], got["cvss_score"], got["cvss4_score"]) == ("3", "MEDIUM", None, 8.2)
+
+
+def test_scores_a_whole_point_apart_are_counted(spark):
+    # As binary numbers 4.1 - 3.1 and 8.3 - 7.3 fall just short of 1; 6.0 and 5.1 are really closer.
+    wide = spark.createDataFrame([(4.1, 3.1), (7.3, 8.3), (6.0, 5.1), (2.0, 2.0)], "nvd31_score double, cna31_score double")
+    got = reports.cvss_disagreement(wide).collect()[0]
+    assert (got["cves"], got["differ"], got["differ_by_1"], got["straddle_7"]) == (4, 0.75, 0.5, 0.0)
+
+
+def test_products_of_a_record_with_thousands_of_strings(spark):
+    cpes = [f"cpe:2.3:a:maker{i % 7}:tool{i % 35}:{i}:*" for i in range(5000)] + ["cpe:2.3:a:maker3:tool3:x:*", "cpe:2.3:a"]
+    store = spark.createDataFrame([("CVE-2025-7002", cpes)], "cve_id string, cpes array<string>")
+    records.cve_products(store).collect()
+    began = time.monotonic()
+    got = records.cve_products(store).collect()[0]
+    assert time.monotonic() - began < 5
+    # 35 tools, each of one maker (35 is a multiple of 7); tool3 has one string more than the others.
+    assert (got["vendor"], got["product"], got["product_count"]) == ("maker3", "tool3", 35)
 
 
 def _wide(spark, rows, kev_rows, scores):
@@ -74,34 +69,35 @@ def _wide(spark, rows, kev_rows, scores):
     return mart.mart_wide(store, kev, latest)
 
 
-def test_priorities_rank_catalog_first_then_decision_then_scores(spark, rules):
-    def ssvc(e):
-        opts = [{"exploitation": e}, {"automatable": "no"}, {"technicalImpact": "total"}]
-        data = {"timestamp": "2024-01-01T00:00:00Z", "role": "CISA Coordinator", "options": opts}
-        return metrics(ssvcV203=[{"source": "c", "ssvcData": data}])
+def test_order_is_catalog_then_exploit_score_then_severity_then_age_then_id(spark, rules):
+    def scored(cve, score, published="2025-03-01 00:00:00"):
+        return record(cve, metrics=metrics(cvssMetricV31=[cvss("3.1", score, V_REMOTE)]), published=ts(published))
 
     rows = [
-        record("CVE-2024-0001", metrics=ssvc("poc")),
-        record(
-            "CVE-2024-0002",
-            metrics=metrics(cvssMetricV31=[cvss("3.1", 5.0, V_TOTAL_MANUAL)]),
-            refs=[{"url": "https://exploit.example/1", "source": "s", "tags": ["Exploit"]}],
-        ),
-        record("CVE-2024-0003", metrics=metrics(cvssMetricV31=[cvss("3.1", 5.0, V_TOTAL_MANUAL)])),
-        record("CVE-2024-0004"),
+        scored("CVE-2025-10", 9.9),
+        scored("CVE-2025-11", 2.0),
+        scored("CVE-2025-12", 4.0),
+        scored("CVE-2025-13", 6.5),
+        scored("CVE-2025-14", 6.5, "2025-04-01 00:00:00"),
+        scored("CVE-2025-15", 6.5),
     ]
-    wide = _wide(
-        spark, rows,
-        [("CVE-2024-0001", "Vendor", "Product", [], dt.date(2024, 6, 1), False)],
-        [("CVE-2024-0001", 0.5, 0.9), ("CVE-2024-0002", 0.01, 0.1), ("CVE-2024-0003", 0.9, 0.99)],
-    )
-    decided = priority.decided(wide, *rules, Params())
-    ranked = {r["cve_id"]: r for r in priority.rank_priorities(decided).collect()}
-    assert [ranked[c]["priority_rank"] for c in ["CVE-2024-0001", "CVE-2024-0002", "CVE-2024-0003", "CVE-2024-0004"]] == [1, 3, 2, 4]
-    assert [ranked[c]["remediation_days"] for c in ["CVE-2024-0001", "CVE-2024-0002", "CVE-2024-0003", "CVE-2024-0004"]] == [3, 14, 14, 60]
-    assert ranked["CVE-2024-0001"]["exploitation"] == "active"
-    assert ranked["CVE-2024-0001"]["priority_reason"] == "exploited in the wild (KEV); total control; EPSS 50.0%"
-    assert ranked["CVE-2024-0002"]["ssvc_decision"] == "track*"
+    catalog = [("CVE-2025-11", "Maker", "Tool", [], dt.date(2025, 5, 5), True)]
+    scores = [("CVE-2025-12", 0.3, 0.8), ("CVE-2025-10", 0.2, 0.7)]
+    decided = priority.decided(_wide(spark, rows, catalog, scores), *rules, Params(mission_impact="low"))
+    ranked = {row["priority_rank"]: row for row in priority.rank_priorities(decided).collect()}
+    # 11 is exploited; 12 and 10 have exploit scores; 14 is newer than its equals 13 and 15.
+    assert [ranked[i]["cve_id"][-2:] for i in range(1, 7)] == ["11", "12", "10", "14", "13", "15"]
+    assert ranked[1]["priority_reason"] == "exploited in the wild (KEV, ransomware); automatable; CVSS 2.0"
+
+
+def test_mission_impact_changes_the_decision(spark, rules):
+    wide = _wide(spark, [record("CVE-2025-16", metrics=metrics(cvssMetricV31=[cvss("3.1", 5.0, V_REMOTE)]))], [], [])
+    looked_up = {row["mission_impact"]: row["decision"] for row in rules[0].collect()
+                 if (row["exploitation"], row["automatable"], row["technical_impact"]) == ("none", "yes", "partial")}
+    for impact in ("low", "high"):
+        got = priority.decided(wide, *rules, Params(mission_impact=impact)).collect()[0]
+        assert got["ssvc_decision"] == looked_up[impact]
+    assert looked_up["low"] != looked_up["high"]
 
 
 def test_reason_truncates_the_score(spark, rules):

@@ -82,3 +82,14 @@ def test_paths_normalise_like_posix(spark):
     cases = ["a/./b/../c.txt", "../x", "/etc/passwd", "a/../../b", "a\\b.txt", "./", "a//b"]
     got = [r[0] for r in spark.createDataFrame([(c,) for c in cases], "p string").select(normalise_path(F.col("p"))).collect()]
     assert got == ["a/c.txt", "../x", "/etc/passwd", "../b", "a/b.txt", ".", "a/b"]
+
+
+def test_a_missing_file_far_down_a_long_chain_decides(spark):
+    # Seven files, each including the next; the last one of the first chain includes a file that is not there.
+    chain = [("deep", f"r/{i}.txt", f"-r {i + 1}.txt\n") for i in range(7)]
+    whole = [("long", f"r/{i}.txt", f"-r {i + 1}.txt\n" if i < 6 else "alpha\n") for i in range(7)]
+    rows = files(spark, chain + whole)
+    starts = spark.createDataFrame([("deep", "r/0.txt"), ("long", "r/0.txt")], "asset string, path string")
+    audited = requirements.audit(requirements.logical_lines(rows))
+    got = {r["asset"]: r["failure"] for r in requirements.reachable(starts, rows, audited, 4).collect()}
+    assert got == {"deep": "missing file", "long": "too many files"}

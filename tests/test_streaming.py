@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patchwise.operators import epss, nvd
 from patchwise.sources.tables import read_table
-from patchwise.streaming.stores import epss_stream, nvd_stream
+from patchwise.streaming.stores import epss_stream, nvd_stream, read_log
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -53,3 +53,28 @@ def test_record_stream_equals_batch_ingest_and_ignores_redelivery(spark):
     spark.read.parquet(paths[0]).write.parquet(again)
     got = nvd_stream(spark, f"{folder}/part*", state).select(*nvd.STORE_COLUMNS)
     assert not diff(got.collect(), expected)
+
+
+def _scattered(spark, name: str) -> str:
+    """A landed table as a folder of three files, each with rows of every load."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{name}.parquet")
+    read_table(spark, data_dir(SCALE), name).repartition(3).write.parquet(folder)
+    return folder
+
+
+def test_score_loads_spread_over_files_are_judged_whole(spark):
+    folder, state = _scattered(spark, "epss_scores"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = epss_stream(spark, folder, state)
+    assert not diff(got.collect(), epss.ingest(read_table(spark, data_dir(SCALE), "epss_scores")).collect())
+    log = read_log(spark, state)
+    accepted = epss.validate(read_table(spark, data_dir(SCALE), "epss_scores")).filter("not refused")
+    assert log.count() >= accepted.count()
+
+
+def test_record_feeds_spread_over_files_are_judged_whole(spark):
+    folder, state = _scattered(spark, "nvd_records"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = read_table(spark, data_dir(SCALE), "nvd_records")
+    expected = nvd.merge_batches(nvd.accepted_rows(nvd.prepare_records(records))).select(*nvd.STORE_COLUMNS)
+    for _ in range(2):  # the second run finds nothing new
+        assert not diff(nvd_stream(spark, folder, state).select(*nvd.STORE_COLUMNS).collect(), expected.collect())
+    assert read_log(spark, state).filter("covered_until is not null").count() > 0
