@@ -3,17 +3,15 @@
 Each file is one row, so splitting into logical lines is row-local array work
 (linear in the file length). Reachability follows include edges from each
 asset's entry files with a frontier loop: every round joins the new frontier
-to the edges and anti-joins what was already reached. The number of rounds is
-bounded by the file limit per asset; rounds are kept in memory and the
-reached set is written to the shared folder every few rounds to keep the plan
-short.
+to the edges and anti-joins what was already reached. There are as many rounds
+as the longest chain of includes; each is written to the shared folder, which
+keeps the plan short.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,13 +100,15 @@ def reachable(
     'missing file' when a reached path has no file row, else with 'too many
     files' past `max_files`; a failed asset yields one row with NULL path.
     """
-    edges = audited.filter(F.col("kind") == "include").select(
-        "asset", normalise_path(F.col("path")).alias("path"), F.col("target").alias("next")
-    ).distinct()
+    # Written once: every round reads the links between files instead of parsing the files again.
+    edges = write_table(
+        audited.filter(F.col("kind") == "include")
+        .select("asset", normalise_path(F.col("path")).alias("path"), F.col("target").alias("next"))
+        .distinct(),
+        f"{name}-includes",
+    )
     present = files.select("asset", normalise_path(F.col("path")).alias("path")).distinct()
-    visited = starts.select("asset", "path").distinct().withColumn("depth", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = visited
-    kept = [visited]
+    visited = frontier = write_table(starts.select("asset", "path").distinct().withColumn("depth", F.lit(0)), f"{name}-0")
     for depth in count(1):
         # The search goes on past the limit: a missing file further on decides the failure.
         step = (
@@ -118,17 +118,13 @@ def reachable(
             .join(visited, ["asset", "path"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        frontier = step.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(frontier)
+        frontier = write_table(step, f"{name}-{depth}")
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier)
         if depth % 8 == 0:
-            # Cut the growing plan: write the reached set to the shared folder.
-            visited = write_table(visited, f"{name}-{depth}")
-        else:
-            visited = visited.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(visited)
+            # Keep the plan short.
+            visited = write_table(visited, f"{name}-upto-{depth}")
     summary = visited.join(present.withColumn("_present", F.lit(True)), ["asset", "path"], "left").groupBy("asset").agg(
         F.count_if(F.col("_present").isNull()).alias("_missing"), F.count(F.lit(1)).alias("_n")
     )
@@ -142,10 +138,7 @@ def reachable(
     failed = status.filter(F.col("failure").isNotNull()).select(
         "asset", F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("depth"), "failure"
     )
-    result = write_table(ok.unionByName(failed), name)
-    for df in kept:
-        df.unpersist()
-    return result
+    return write_table(ok.unionByName(failed), name)
 
 
 def entry_files(assets: DataFrame, column: str) -> DataFrame:
