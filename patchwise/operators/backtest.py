@@ -114,6 +114,23 @@ def candidates(
     )
 
 
+def calibration(cands: DataFrame, stored_scores: DataFrame) -> DataFrame:
+    """Per model version and tenth of the score: mean score against the share exploited later."""
+    versions = stored_scores.select(F.col("score_date").alias("decision_date"), "cve_id", "model_version")
+    # As a decimal, a score like 0.3 falls exactly on its band's lower end.
+    band = F.least(F.floor(F.col("epss").cast("decimal(30,20)") * 10).cast("int"), F.lit(9))
+    return (
+        cands.join(versions, ["decision_date", "cve_id"])
+        .groupBy("model_version", band.alias("band"))
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if("exploited").alias("exploited"),
+            F.avg("epss").alias("expected"),
+            (F.count_if("exploited") / F.count("*")).alias("actual"),
+        )
+    )
+
+
 def _strategy_keys(strategy: Column) -> list[Column]:
     """Sort key columns shared by every strategy; unused keys are constant per strategy."""
     dec = F.col("ssvc_decision")

@@ -340,6 +340,35 @@ def asset_vulns(packages: DataFrame, flaws: DataFrame) -> DataFrame:
     )
 
 
+def flaw_changes(reports: DataFrame, assets: DataFrame, packages: DataFrame, flaws: DataFrame) -> DataFrame:
+    """Per valid asset, package and flaw: new, resolved or open between its last two successful scans.
+
+    Both scans are judged by the same advisories (`flaws`). An asset with a single
+    successful scan has only new flaws.
+    """
+    ok = reports.filter("status = 'ok'").join(assets.select(F.col("name").alias("asset")), "asset", "left_semi")
+    newest_first = Window.partitionBy("asset").orderBy(F.col("resolved_at").desc())
+    scans = ok.select("asset", "resolved_at").distinct().withColumn("_nth", F.row_number().over(newest_first)).filter("_nth <= 2")
+    found = packages.join(scans, ["asset", "resolved_at"]).join(flaws.select("package", "version", "vuln_key"), ["package", "version"])
+
+    def versions(nth: int) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("_nth") == nth, F.col("version"))))
+
+    grouped = found.groupBy("asset", "package", "vuln_key").agg(versions(2).alias("versions_before"), versions(1).alias("versions_after"))
+    change = F.when(F.size("versions_before") == 0, "new").when(F.size("versions_after") == 0, "resolved").otherwise("open")
+    return grouped.select("asset", "package", "vuln_key", change.alias("change"), "versions_before", "versions_after")
+
+
+def scan_log(reports: DataFrame, assets: DataFrame, latest: DataFrame, packages: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Per valid asset: packages, flaws and time of its latest successful scan, and whether a later one failed."""
+    last = reports.groupBy("asset").agg((F.max_by("status", "resolved_at") != "ok").alias("last_failed"))
+    out = assets.select(F.col("name").alias("asset")).join(latest, "asset", "left").join(last, "asset", "left")
+    for rows, name in ((packages, "packages"), (vulns, "flaws")):
+        out = out.join(rows.groupBy("asset").agg(F.count("*").alias(name)), "asset", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("packages", "flaws")]
+    return out.select("asset", *counts, "resolved_at", "last_failed")
+
+
 def replace_assets(old: DataFrame, new: DataFrame, new_status: DataFrame, valid: DataFrame) -> DataFrame:
     """Assets whose new scan succeeded take the new rows; the rest keep their old rows;
     assets no longer valid in the inventory disappear."""

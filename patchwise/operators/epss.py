@@ -51,20 +51,19 @@ def validate(scores: DataFrame, min_rows: int = 1) -> DataFrame:
     )
 
 
-def latest_accepted_loads(scores: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Per score day, the latest accepted load."""
-    return (
-        validate(scores, min_rows)
-        .filter(~F.col("refused"))
-        .groupBy("score_date")
-        .agg(F.max("loaded_at").alias("loaded_at"))
-    )
+def chosen_rows(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each day's rows from its latest accepted load, as judged by `validate`.
+
+    One load per calendar day is chosen, so the broadcast side has a few thousand
+    rows after a decade and the scores are not shuffled.
+    """
+    chosen = verdicts.filter(~F.col("refused")).groupBy("score_date").agg(F.max("loaded_at").alias("loaded_at"))
+    return scores.join(F.broadcast(chosen), LOAD, "left_semi").select(*STORED)
 
 
 def ingest(scores: DataFrame, min_rows: int = 1) -> DataFrame:
     """Stored scores: each day's rows from its latest accepted load."""
-    chosen = latest_accepted_loads(scores, min_rows)
-    return scores.join(chosen, LOAD, "left_semi").select(*STORED)
+    return chosen_rows(scores, validate(scores, min_rows))
 
 
 def latest(stored: DataFrame) -> DataFrame:

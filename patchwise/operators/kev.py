@@ -66,8 +66,11 @@ def validate(entries: DataFrame) -> DataFrame:
     return early.unionByName(later).unionByName(empty)
 
 
-def verdicts(entries: DataFrame, min_ratio: float = 0.95) -> DataFrame:
-    """Per version: entries, stored_entries (last accepted before it), problems and acceptance."""
+def verdicts(entries: DataFrame, min_ratio: float = 0.95, stored: int | None = None) -> DataFrame:
+    """Per version: entries, stored_entries (last accepted before it), problems and acceptance.
+
+    `stored` is the number of entries of the catalog accepted before all of these.
+    """
     problems = validate(entries).groupBy("catalog_version").agg(F.count(F.lit(1)).alias("problems"))
     summary = versions(entries).join(problems, "catalog_version", "left").fillna(0, ["problems"])
     folded = summary.agg(
@@ -80,7 +83,7 @@ def verdicts(entries: DataFrame, min_ratio: float = 0.95) -> DataFrame:
         F.aggregate(
             "vs",
             F.struct(
-                F.lit(None).cast("bigint").alias("stored"),
+                F.lit(stored).cast("bigint").alias("stored"),
                 F.array().cast(
                     "array<struct<catalog_version: string, date_released: timestamp_ntz, loaded_at: timestamp_ntz, "
                     "entries: bigint, stored_entries: bigint, problems: bigint, refused: boolean, accepted: boolean>>"
@@ -115,10 +118,10 @@ def shrink_guard(entries: DataFrame, min_ratio: float = 0.95) -> DataFrame:
     return verdicts(entries, min_ratio).select("catalog_version", "entries", "stored_entries", "refused")
 
 
-def ingest(entries: DataFrame, min_ratio: float = 0.95) -> DataFrame:
+def ingest(entries: DataFrame, min_ratio: float = 0.95, stored: int | None = None) -> DataFrame:
     """Entries of the latest accepted version, typed: the stored catalog."""
     latest = (
-        verdicts(entries, min_ratio)
+        verdicts(entries, min_ratio, stored)
         .filter("accepted")
         .orderBy(F.col("date_released").desc(), F.col("catalog_version").desc())
         .limit(1)

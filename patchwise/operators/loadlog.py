@@ -42,10 +42,9 @@ def kev_rows(verdicts: DataFrame) -> DataFrame:
     return _rows(ok, "kev", F.col("catalog_version"), F.col("entries"), F.col("loaded_at"))
 
 
-def epss_rows(stored: DataFrame) -> DataFrame:
-    """One row per accepted load that holds a stored day."""
-    loads = stored.groupBy("score_date", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-    return _rows(loads, "epss", F.col("score_date"), F.col("n"), F.col("loaded_at"))
+def epss_rows(verdicts: DataFrame) -> DataFrame:
+    """One row per accepted load, also of those that a later load of the day replaces."""
+    return _rows(verdicts.filter("not refused"), "epss", F.col("score_date"), F.col("row_count"), F.col("loaded_at"))
 
 
 def nvd_rows(accepted: DataFrame) -> DataFrame:

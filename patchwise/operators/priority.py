@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchwise.operators.rank import dense_rank_by
-from patchwise.params import Params
+from patchwise.params import EXPOSURES, MISSION_IMPACTS, Params
 
 PRIORITIES_SCHEMA = (
     "priority_rank bigint, cve_id string, published timestamp_ntz, in_kev boolean, epss double, "
@@ -176,6 +176,39 @@ def rank_priorities(decided_rows: DataFrame) -> DataFrame:
     return dense_rank_by(decided_rows, order, "priority_rank", name="priorities")
 
 
+def scenarios(wide_mart: DataFrame, ssvc_rules: DataFrame, deadline_rules: DataFrame) -> DataFrame:
+    """CVEs per decision and deadline, for every mission impact and exposure.
+
+    CVEs with equal decision inputs are counted first (a few dozen groups), so all
+    six combinations cost one pass over the mart.
+    """
+    facts = wide_mart.select("*", *exploitation_columns()).select("*", *decision_input_columns())
+    groups = facts.groupBy("in_kev", "exploitation", "automatable", "technical_impact").agg(F.count("*").alias("n"))
+    groups = groups.withColumn("mission_impact", F.explode(F.array(*map(F.lit, MISSION_IMPACTS))))
+    groups = groups.withColumn("publicly_exposed", F.explode(F.array(*map(F.lit, EXPOSURES))))
+    found = lookup_decision(groups, ssvc_rules, F.col("mission_impact"))
+    found = lookup_deadline(found, deadline_rules, F.col("in_kev"), F.col("publicly_exposed"))
+    return found.groupBy("mission_impact", "publicly_exposed", "ssvc_decision", "remediation").agg(
+        F.sum("n").alias("cves"), F.sum(F.when(F.col("in_kev"), F.col("n")).otherwise(0)).alias("in_kev")
+    )
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """CVEs in only one of two rankings, or with another catalog status, decision or deadline."""
+    compared, shown = ["in_kev", "ssvc_decision", "remediation"], ["in_kev", "ssvc_decision", "remediation", "priority_rank"]
+
+    def side(ranking: DataFrame, name: str) -> DataFrame:
+        return ranking.select("cve_id", *[F.col(c).alias(f"{c}_{name}") for c in shown])
+
+    both = side(before, "before").join(side(after, "after"), "cve_id", "full_outer")
+    # Every ranked CVE has a rank, so a missing one tells that the CVE is absent.
+    change = F.when(F.col("priority_rank_before").isNull(), "new").when(F.col("priority_rank_after").isNull(), "gone")
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in compared]
+    change = change.when(~(same[0] & same[1] & same[2]), "changed")
+    columns = [f"{c}_{name}" for c in shown for name in ("before", "after")]
+    return both.withColumn("change", change).filter("change is not null").select("cve_id", "change", *columns)
+
+
 def priorities(ranked: DataFrame) -> DataFrame:
     types = dict(f.split(" ", 1) for f in PRIORITIES_SCHEMA.split(", "))
     return ranked.select(*[F.col(c).cast(types[c]).alias(c) for c in PRIORITIES_COLUMNS])

@@ -34,6 +34,12 @@ class Params:
     cvss_sources_first_year: int = 2018
     max_requirement_files: int = 50
     top_n: int = 20
+    #: Only records, scores and catalogs that landed before this time count (None: all).
+    landed_before: dt.datetime | None = None
+    #: Folder of a lasting ingest store; only new data is then ingested. Without it, all landed data is.
+    store: str | None = None
+    #: The ranking is compared with the one of this time.
+    changes_since: dt.datetime = dt.datetime(2026, 10, 8)
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def validate(self) -> "Params":

@@ -11,12 +11,15 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.operators import reports
+from patchwise.params import Params
 from patchwise.plans import jobs
-from patchwise.plans.workspace import workspace
+from patchwise.plans.publication import check_and_publish
+from patchwise.plans.workspace import new_workspace, workspace
 from patchwise.session import new_location
 
 EXPORTS = {
@@ -25,27 +28,29 @@ EXPORTS = {
     "recent_kev": lambda ws: reports.recent_kev(ws.mart_wide, ws.kev_clean),
     "coverage": lambda ws: ws.backtest_coverage,
     "coverage_matrix": lambda ws: reports.coverage_matrix(ws.backtest_coverage, ws.params.headline_budgets),
-    "period_matrix": lambda ws: jobs.period_matrix(ws.spark, ws.root),
+    "period_matrix": lambda ws: jobs.period_matrix(ws.spark, ws.root, ws.params),
     "reach_summary": lambda ws: reports.reach_summary(ws.backtest_reach),
     "cvss_sources": lambda ws: reports.cvss_sources(ws.mart_wide, ws.params.cvss_sources_first_year),
-    "asset_summary": lambda ws: jobs.asset_summary(ws.spark, ws.root),
-    "asset_upgrades": lambda ws: jobs.asset_upgrades(ws.spark, ws.root),
+    "asset_summary": lambda ws: jobs.asset_summary(ws.spark, ws.root, ws.params),
+    "asset_upgrades": lambda ws: jobs.asset_upgrades(ws.spark, ws.root, ws.params),
     "asset_findings": lambda ws: ws.findings,
-    "alerts": lambda ws: jobs.asset_alerts(ws.spark, ws.root),
-    "status": lambda ws: jobs.dataset_status(ws.spark, ws.root),
+    "alerts": lambda ws: jobs.asset_alerts(ws.spark, ws.root, ws.params),
+    "status": lambda ws: jobs.dataset_status(ws.spark, ws.root, ws.params),
 }
 
 STEP_SCHEMA = "step string, status string, rows bigint, seconds double, error string"
 
 
-def export_json(spark: SparkSession, root: str, out_dir: str | None = None, threads: int = 4) -> DataFrame:
+def export_json(
+    spark: SparkSession, root: str, out_dir: str | None = None, threads: int = 4, params: Params | None = None
+) -> DataFrame:
     """Write every result set as JSON (ISO dates, numbers as numbers, NULLs kept).
 
-    Result sets are independent, so they are written concurrently. A result
-    set that cannot be built is written as an empty set. Returns one row per
-    result set with its folder.
+    Result sets are independent, so they are written concurrently. A result set
+    whose landed tables do not exist is written as an empty set; any other error
+    ends the export. Returns one row per result set with its folder.
     """
-    ws = workspace(spark, root)
+    ws = workspace(spark, root, params)
     out_dir = out_dir or new_location(spark, "export")
 
     def write(item):
@@ -53,7 +58,9 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None, thre
         path = f"{out_dir}/{name}"
         try:
             df = build(ws)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = None
         if df is None:
             spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
@@ -72,15 +79,30 @@ def export_json(spark: SparkSession, root: str, out_dir: str | None = None, thre
     return spark.createDataFrame(written, "result_set string, path string, built boolean")
 
 
-def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run every step of the daily job; one failing source does not stop the rest.
+class HeldBack(Exception):
+    """A check found violations, so nothing was published."""
+
+
+def daily_refresh(spark: SparkSession, root: str, params: Params | None = None) -> DataFrame:
+    """Run every step of the daily job on what has landed by now; one failing source does not stop the rest.
+
+    The last step checks the new tables and publishes them with the JSON export. If
+    a check finds violations, its status is 'held back' and the last publication stays.
 
     All steps are submitted at once on their own threads, so Spark overlaps
     their jobs. A step that needs a table another step builds waits for that
     build (the workspace builds each table once, under a lock), so the steps
     run in dependency order and the whole job takes about its critical path.
     """
-    ws = workspace(spark, root)
+    ws = new_workspace(spark, root, params)
+
+    def publication() -> DataFrame:
+        checks = check_and_publish(ws)
+        failed = [f"{row.check_name}: {row.violations} rows" for row in checks.filter("failed").collect()]
+        if failed:
+            raise HeldBack("; ".join(failed))
+        return checks
+
     waves = [
         [
             ("ingest nvd", lambda: ws.nvd_store),
@@ -92,15 +114,7 @@ def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None) ->
         [("build mart", lambda: ws.mart_wide)],
         [("rank priorities", lambda: ws.priorities), ("backtest", lambda: ws.backtest_coverage)],
         [("findings", lambda: ws.findings)],
-        [
-            ("check contract", lambda: jobs.check_contract(spark, root)),
-            ("check severity", lambda: jobs.check_severity(spark, root)),
-            ("check catalog in mart", lambda: jobs.check_kev_in_mart(spark, root)),
-            ("check coverage grows", lambda: jobs.check_coverage_monotone(spark, root)),
-            ("check backtest complete", lambda: jobs.check_backtest_complete(spark, root)),
-            ("check freshness", lambda: jobs.check_freshness(spark, root)),
-        ],
-        [("export", lambda: export_json(spark, root, out_dir))],
+        [("check and publish", publication)],
     ]
 
     def run_step(step):
@@ -110,7 +124,8 @@ def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None) ->
             rows = run().count()
             return (name, "ok", rows, round(time.time() - t0, 3), None)
         except Exception as err:
-            return (name, "failed", None, round(time.time() - t0, 3), str(err)[:500])
+            status = "held back" if isinstance(err, HeldBack) else "failed"
+            return (name, status, None, round(time.time() - t0, 3), str(err))
 
     steps = [step for wave in waves for step in wave]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

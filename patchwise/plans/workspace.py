@@ -18,11 +18,15 @@ from patchwise.functions.times import ntz
 from patchwise.functions.text import normalise_path
 from patchwise.operators import backtest, deps, epss, findings, kev, loadlog, mart, nvd, priority, requirements
 from patchwise.params import Params
+from patchwise.plans.incremental import IngestStore
 from patchwise.session import write_table
 from patchwise.sources.tables import read_table
 
 _WORKSPACES: dict[tuple, "Workspace"] = {}
 
+#: When a row of each source landed.
+LANDING = {"nvd_records": "landed_at", "epss_scores": "loaded_at", "kev_entries": "loaded_at"}
+
 
 class cached_property:
     """A per-workspace table built at most once, also when several threads ask for it.
@@ -60,6 +64,13 @@ def workspace(spark: SparkSession, root: str, params: Params | None = None) -> "
     return _WORKSPACES[key]
 
 
+def new_workspace(spark: SparkSession, root: str, params: Params | None = None) -> "Workspace":
+    """A workspace that sees everything landed by now; later calls of `workspace` return it."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), params or Params())
+    _WORKSPACES.pop(key, None)
+    return workspace(spark, root, params)
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, root: str, params: Params):
         self.spark = spark
@@ -74,7 +85,18 @@ class Workspace:
         loadlog.append(rows, self.run_id)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """A landed table, as it was at `params.landed_before` if that is set."""
+        rows, before = read_table(self.spark, self.root, name), self.params.landed_before
+        return rows if before is None or name not in LANDING else rows.filter(F.col(LANDING[name]) < ntz(before))
+
+    @cached_property
+    def ingested(self) -> IngestStore | None:
+        """The lasting store with everything landed applied, if the parameters name one."""
+        if self.params.store is None:
+            return None
+        store = IngestStore(self.spark, self.params.store, self.params.epss_min_rows, self.params.kev_min_ratio)
+        store.apply(self.table("nvd_records"), self.table("epss_scores"), self.table("kev_entries"))
+        return store
 
     # --- vulnerability records ------------------------------------------------
 
@@ -89,6 +111,8 @@ class Workspace:
     @cached_property
     def nvd_store(self) -> DataFrame:
         """The merged record store with the nested fields the views need."""
+        if self.ingested:
+            return write_table(self.ingested.records(), "nvd_store")
         merged = nvd.merge_batches(self.nvd_accepted)
         stored = write_table(merged.select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS), "nvd_store")
         self.log(loadlog.nvd_rows(self.nvd_accepted))
@@ -98,6 +122,8 @@ class Workspace:
 
     @cached_property
     def kev_catalog(self) -> DataFrame:
+        if self.ingested:
+            return self.ingested.catalog()
         entries = self.table("kev_entries")
         stored = write_table(kev.ingest(entries, self.params.kev_min_ratio), "kev_catalog")
         self.log(loadlog.kev_rows(kev.verdicts(entries, self.params.kev_min_ratio)))
@@ -111,10 +137,12 @@ class Workspace:
 
     @cached_property
     def epss_store(self) -> DataFrame:
-        stored = write_table(
-            epss.ingest(self.table("epss_scores"), self.params.epss_min_rows), "epss_store", partition_by=["score_date"]
-        )
-        self.log(loadlog.epss_rows(stored))
+        if self.ingested:
+            return self.ingested.scores()
+        scores = self.table("epss_scores")
+        verdicts = write_table(epss.validate(scores, self.params.epss_min_rows), "epss_verdicts")
+        stored = write_table(epss.chosen_rows(scores, verdicts), "epss_store", partition_by=["score_date"])
+        self.log(loadlog.epss_rows(verdicts))
         return stored
 
     @cached_property

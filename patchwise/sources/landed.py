@@ -16,7 +16,7 @@ repartitioned before further work and should be landed as Parquet once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.nested import first_english, vulnerable_cpes
@@ -51,10 +51,22 @@ OSV_DOCUMENT = (
 EPSS_COLUMN_LINES = ("cve,epss", "cve,epss,percentile")
 
 
+def _or_fail(whole: Column, column: str) -> Column:
+    """The column where the document is whole; a damaged document fails the read with its path."""
+    damaged = F.raise_error(F.concat(F.lit("damaged document: "), F.col("_metadata.file_path")))
+    return F.when(whole, F.col(column)).otherwise(damaged)
+
+
 def read_kev_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per catalog entry in document order, stamped with the catalog version."""
-    docs = spark.read.schema(KEV_DOCUMENT).option("multiLine", True).json(path)
-    entries = docs.select("catalogVersion", F.posexplode("vulnerabilities").alias("pos", "v"))
+    """One row per catalog entry in document order, stamped with the catalog version.
+
+    A document that cannot be read, has no entry list or counts other than its
+    entries fails the read.
+    """
+    docs = spark.read.schema(KEV_DOCUMENT).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    found = F.size("vulnerabilities")
+    whole = F.col("vulnerabilities").isNotNull() & (F.coalesce("count", found) == found)
+    entries = docs.select("catalogVersion", F.posexplode(_or_fail(whole, "vulnerabilities")).alias("pos", "v"))
     return entries.select(
         F.col("catalogVersion").alias("catalog_version"),
         F.col("pos").alias("entry_no"),
@@ -76,13 +88,14 @@ def read_nvd_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per record, repeats kept.
 
     The feed is the file name without extension, or the ``feed=`` folder for
-    files written by Spark's partitioned writer.
+    files written by Spark's partitioned writer. A document that cannot be read or
+    has no record list fails the read.
     """
-    docs = spark.read.schema(NVD_DOCUMENT).option("multiLine", True).json(path)
+    docs = spark.read.schema(NVD_DOCUMENT).option("multiLine", True).option("mode", "FAILFAST").json(path)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/feed=([^/]+)/[^/]*\z", 1)
     stem = F.regexp_extract(F.col("_metadata.file_name"), r"\A(.*?)(\.json)?(\.gz)?\z", 1)
     feed = F.when(folder != "", F.url_decode(folder)).otherwise(stem)
-    recs = docs.select(feed.alias("feed"), F.explode("vulnerabilities").alias("v")).select("feed", "v.cve.*")
+    recs = docs.select(feed.alias("feed"), F.explode(_or_fail(F.col("vulnerabilities").isNotNull(), "vulnerabilities")).alias("v")).select("feed", "v.cve.*")
     configurations = F.transform(
         F.col("configurations"),
         lambda c: F.struct(
