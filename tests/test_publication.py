@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from patchwise.params import Params
@@ -40,5 +41,5 @@ def test_a_failed_check_keeps_the_last_publication(spark):
 )
 def test_damaged_catalogs_are_refused(spark, tmp_path, text):
     (tmp_path / "catalog.json").write_text(text)
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         read_kev_documents(spark, str(tmp_path)).collect()
