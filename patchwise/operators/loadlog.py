@@ -23,13 +23,14 @@ LOG_SCHEMA = (
 LOG_COLUMNS = [f.split(" ")[0] for f in LOG_SCHEMA.split(", ")]
 
 
-def _rows(df: DataFrame, source: str, version, row_count, loaded_at, sync_mode=None, covered_until=None) -> DataFrame:
+def log_rows(df: DataFrame, source: str, version, row_count, loaded_at, sync_mode=None, covered_until=None, sha256=None) -> DataFrame:
+    """Rows of the load log from columns of `df`."""
     return df.select(
         F.lit(source).alias("source"),
         version.cast("string").alias("version"),
         row_count.cast("bigint").alias("row_count"),
         F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("string").alias("sha256"),
+        (sha256 if sha256 is not None else F.lit(None)).cast("string").alias("sha256"),
         loaded_at.cast("timestamp_ntz").alias("loaded_at"),
         (sync_mode if sync_mode is not None else F.lit(None)).cast("string").alias("sync_mode"),
         (covered_until if covered_until is not None else F.lit(None)).cast("timestamp_ntz").alias("covered_until"),
@@ -39,12 +40,12 @@ def _rows(df: DataFrame, source: str, version, row_count, loaded_at, sync_mode=N
 def kev_rows(verdicts: DataFrame) -> DataFrame:
     """One row per accepted catalog version."""
     ok = verdicts.filter("accepted")
-    return _rows(ok, "kev", F.col("catalog_version"), F.col("entries"), F.col("loaded_at"))
+    return log_rows(ok, "kev", F.col("catalog_version"), F.col("entries"), F.col("loaded_at"))
 
 
 def epss_rows(verdicts: DataFrame) -> DataFrame:
     """One row per accepted load, also of those that a later load of the day replaces."""
-    return _rows(verdicts.filter("not refused"), "epss", F.col("score_date"), F.col("row_count"), F.col("loaded_at"))
+    return log_rows(verdicts.filter("not refused"), "epss", F.col("score_date"), F.col("row_count"), F.col("loaded_at"))
 
 
 def nvd_rows(accepted: DataFrame) -> DataFrame:
@@ -52,20 +53,20 @@ def nvd_rows(accepted: DataFrame) -> DataFrame:
     batches = accepted.groupBy("feed").agg(
         F.count(F.lit(1)).alias("n"), F.max("batch_landed_at").alias("t"), F.max("last_modified").alias("m")
     )
-    per_batch = _rows(batches, "nvd", F.col("feed"), F.col("n"), F.col("t"))
+    per_batch = log_rows(batches, "nvd", F.col("feed"), F.col("n"), F.col("t"))
     sync = batches.agg(F.sum("n").alias("n"), F.max("t").alias("t"), F.max("m").alias("m"))
-    sync_row = _rows(sync, "nvd_sync", F.lit("feeds"), F.col("n"), F.col("t"), F.lit("feeds"), F.col("m"))
+    sync_row = log_rows(sync, "nvd_sync", F.lit("feeds"), F.col("n"), F.col("t"), F.lit("feeds"), F.col("m"))
     return per_batch.unionByName(sync_row)
 
 
 def osv_rows(cache: DataFrame) -> DataFrame:
     refreshed = cache.agg(F.count(F.lit(1)).alias("n"), F.max("fetched_at").alias("t"))
-    return _rows(refreshed, "osv", F.lit(None), F.col("n"), F.col("t"))
+    return log_rows(refreshed, "osv", F.lit(None), F.col("n"), F.col("t"))
 
 
 def deps_rows(packages: DataFrame, reports: DataFrame) -> DataFrame:
     counts = packages.agg(F.count(F.lit(1)).alias("n")).crossJoin(reports.agg(F.max("resolved_at").alias("t")))
-    return _rows(counts, "deps", F.lit(None), F.col("n"), F.col("t"))
+    return log_rows(counts, "deps", F.lit(None), F.col("n"), F.col("t"))
 
 
 def append(rows: DataFrame, run_id: str) -> str:

@@ -216,7 +216,8 @@ def derivation_agreement(mart_wide: DataFrame, assessed: DataFrame) -> DataFrame
     )
 
 
-def _manifest_value(key: str):
+def manifest_value(key: str):
+    """The value of a key in the `manifest` column, NULL if it is missing."""
     lines = F.split(F.col("manifest"), "\r\n")
     pairs = F.transform(
         lines,
@@ -235,8 +236,8 @@ def feed_integrity(landed_feeds: DataFrame) -> DataFrame:
     staged = landed_feeds.select(
         "feed_name",
         "manifest",
-        _manifest_value("size").alias("_size"),
-        _manifest_value("sha256").alias("_sha"),
+        manifest_value("size").alias("_size"),
+        manifest_value("sha256").alias("_sha"),
         size.alias("_actual_size"),
         digest.alias("_actual_sha"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.times import ntz
-from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, quality, records, reports
+from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, quality, records, reports, syncs
 from patchwise.params import Params
 from patchwise.plans.incremental import IngestStore
 from patchwise.plans.workspace import Workspace, workspace
@@ -84,6 +84,23 @@ def nvd_sync_window(spark, root, params: Params | None = None):
     return nvd.sync_window(_ws(spark, root, params).table("load_history"), p.now, p.force_full_sync, p.nvd_full_after_days)
 
 
+def feed_sync(spark, root, params: Params | None = None):
+    """The record store after all fetched files: sound, changed files merged in the order of their runs."""
+    return _ws(spark, root, params).synced_records
+
+
+def nvd_sync_log(spark, root, params: Params | None = None):
+    """The mark that each complete feed or change run leaves for the next sync."""
+    ws = _ws(spark, root, params)
+    ws.synced_records  # A mark counts only once its records are stored.
+    return syncs.sync_log(ws.sync_verdicts)
+
+
+def sync_file_report(spark, root, params: Params | None = None):
+    """Every fetched file as loaded, skipped or refused, with the reason."""
+    return _ws(spark, root, params).sync_verdicts.select("sync_id", "file_name", "file_id", "status", "reason")
+
+
 def nvd_cves(spark, root, params: Params | None = None):
     return records.nvd_cves(_ws(spark, root, params).nvd_store)
 

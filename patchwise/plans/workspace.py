@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patchwise.functions.times import ntz
 from patchwise.functions.text import normalise_path
-from patchwise.operators import backtest, deps, epss, findings, kev, loadlog, mart, nvd, priority, requirements
+from patchwise.operators import backtest, deps, epss, findings, kev, loadlog, mart, nvd, priority, requirements, syncs
 from patchwise.params import Params
 from patchwise.plans.incremental import IngestStore
 from patchwise.session import write_table
@@ -118,6 +118,25 @@ class Workspace:
         self.log(loadlog.nvd_rows(self.nvd_accepted))
         return stored
 
+    # --- fetched files -----------------------------------------------------------
+
+    @cached_property
+    def sync_files(self) -> DataFrame:
+        return write_table(syncs.read_files(self.table("sync_runs"), self.table("sync_files")), "sync_files")
+
+    @cached_property
+    def sync_verdicts(self) -> DataFrame:
+        return write_table(syncs.judge_files(self.sync_files, syncs.newest_records(self.sync_files)), "sync_verdicts")
+
+    @cached_property
+    def synced_records(self) -> DataFrame:
+        """The records merged from fetched files; the loads are logged once they are stored, the sync marks last."""
+        store = syncs.merged_store(syncs.newest_records(self.sync_files), self.sync_verdicts)
+        stored = write_table(store, "synced_records")
+        self.log(syncs.load_rows(self.sync_verdicts))
+        self.log(syncs.mark_rows(self.sync_verdicts))
+        return stored
+
     # --- catalog ---------------------------------------------------------------
 
     @cached_property

@@ -60,6 +60,8 @@ SCHEMAS: dict[str, str] = {
         "source string, version string, row_count bigint, url string, sha256 string, "
         "loaded_at timestamp_ntz, sync_mode string, covered_until timestamp_ntz"
     ),
+    "sync_runs": "sync_id string, sync_mode string, window_end timestamp_ntz, finished_at timestamp_ntz",
+    "sync_files": "file_id string, sync_id string, file_name string, content string, manifest string",
 }
 
 
