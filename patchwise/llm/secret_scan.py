@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,10 +33,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A credential word, a separator and a value of up to 200 characters (longer ones are no passwords).
+#: A credential word, a separator and a value of any length.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_ -]?key|login|bearer)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"',;<>]{6,200})(?![^\s"',;<>])""",
+    r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"',;<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "bearer")
@@ -47,6 +49,12 @@ WORDS, WORD_DOCS = 20_000, 5_000
 RUNS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _DATE = re.compile(r"(?:19|20)\d\d|\d{1,2}[-/.]?\d{1,2}[-/.]?(?:19|20)\d\d|(?:19|20)\d\d[-/.]?\d{1,2}[-/.]?\d{1,2}")
 _SWAPS = str.maketrans("013457@$!", "oleastasi")
+_NEIGHBOURS = {pair for row in RUNS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
+#: Longest word that is looked up.
+LONGEST_WORD = 24
+#: Repeats and runs are tried from this many first characters of their stretch. A later start is never
+#: cheaper: only a word can lead into a stretch, and after two more words one long run costs less.
+STARTS = 3 * LONGEST_WORD
 
 
 class Span(NamedTuple):
@@ -63,35 +71,39 @@ def _single(char: str) -> float:
     return math.log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def _run_ends(value: str) -> list[int]:
-    """For each position, where a run of neighbours on a keyboard row or in the alphabet that starts there ends."""
-    steps = {pair for row in RUNS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
-    ends = [len(value)] * len(value)
-    for i in range(len(value) - 2, -1, -1):
-        ends[i] = ends[i + 1] if (value[i], value[i + 1]) in steps else i + 1
-    return ends
+def _stretches(value: str, joined: Callable[[str, str], bool]) -> list[tuple[int, int]]:
+    """For each position, start and end of the stretch around it in which all neighbours are joined."""
+    cuts = [0, *(i for i in range(1, len(value)) if not joined(value[i - 1], value[i])), len(value)]
+    return [part for part in zip(cuts, cuts[1:]) for _ in range(*part)]
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
-    """The fewest guesses for `value`, as a power of ten, over all ways to cut it into known parts."""
+def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> float:
+    """The fewest guesses for `value`, as a power of ten, over all ways to cut it into known parts.
+
+    Costs of `enough` and more are not told apart. The time grows linearly with the value.
+    """
     lower = value.lower() if len(value.lower()) == len(value) else value
     plain = lower.translate(_SWAPS)
-    runs = _run_ends(lower)
+    repeats = _stretches(value, operator.eq)
+    runs = _stretches(lower, lambda a, b: (a, b) in _NEIGHBOURS)
     best = [0.0] + [math.inf] * len(value)
     for i, char in enumerate(value):
         cost = best[i]
+        if cost >= enough:
+            continue
         best[i + 1] = min(best[i + 1], cost + _single(char))
-        same = i + 1
-        while same < len(value) and value[same] == char:
-            same += 1
-            if same - i >= 3:
-                best[same] = min(best[same], cost + _single(char) + math.log10(same - i))
-        for end in range(i + 3, runs[i] + 1):
-            best[end] = min(best[end], cost + math.log10(2 * sum(map(len, RUNS)) * (end - i)))
+        first, last = repeats[i]
+        if i - first < STARTS:
+            for end in range(i + 3, last + 1):
+                best[end] = min(best[end], cost + _single(char) + math.log10(end - i))
+        first, last = runs[i]
+        if i - first < STARTS:
+            for end in range(i + 3, last + 1):
+                best[end] = min(best[end], cost + math.log10(2 * sum(map(len, RUNS)) * (end - i)))
         for end in range(i + 4, min(i + 10, len(value)) + 1):
             if char.isdigit() and _DATE.fullmatch(value, i, end):
                 best[end] = min(best[end], cost + math.log10(365 * 100))
-        for end in range(i + 3, min(i + 24, len(value)) + 1):
+        for end in range(i + 3, min(i + LONGEST_WORD, len(value)) + 1):
             rank = ranks.get(lower[i:end]) or ranks.get(plain[i:end])
             if rank:
                 # Twice the guesses for capitals, twice for letters written as digits or signs.
@@ -110,7 +122,7 @@ def find_secrets(text: str | None, ranks: dict[str, int], hard: float = HARD) ->
                 spans.append(Span("assign", match.start(), match.end(), match.start(2)))
         known = {span.value for span in spans}
         for match in CONTEXT.finditer(text):
-            if match.start(1) not in known and guess_cost(match[1].rstrip("."), ranks) >= hard:
+            if match.start(1) not in known and guess_cost(match[1].rstrip("."), ranks, hard) >= hard:
                 end = match.start(1) + len(match[1].rstrip("."))
                 spans.append(Span("guess", match.start(1), end, match.start(1)))
     if "AKIA" in text:

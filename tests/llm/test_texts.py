@@ -43,6 +43,17 @@ def test_guess_cost_takes_the_cheapest_cut():
     assert guess_cost("Dr4gon", ranks) < guess_cost("dragonsummer", ranks) < guess_cost("vK9$wq2!Lz7", ranks)
 
 
+def test_long_values_are_priced_in_linear_time():
+    # A made-up token, longer than any password.
+    token = ".".join("".join(random.Random(i).choices("abcXYZ0189_-", k=150)) for i in range(3))
+    assert redact(f"Authorization: Bearer {token} end", find_secrets(f"Authorization: Bearer {token}", {})) == (
+        "Authorization: Bearer [REDACTED] end"
+    )
+    assert guess_cost("a" * 20_000, {}) == pytest.approx(np.log10(26 * 20_000))
+    assert guess_cost("ab" * 10_000, {}) == pytest.approx(np.log10(124 * 20_000))
+    assert find_secrets("token " + "-" * 20_000, {}) == []
+
+
 def test_license_notices_with_errors(spark):
     ready = prepare(NOTICES, 2)
     text = "All rights reserved. Licenced under teh Apache License."
