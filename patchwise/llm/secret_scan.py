@@ -18,6 +18,7 @@ import hashlib
 import math
 import operator
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -33,12 +34,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A credential word, a separator and a value of any length.
+#: A credential word and a separator before a value. The value is not part of the match, as it may be a credential word too.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_ -]?key|login|bearer)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?([^\s"',;<>]{6,})""",
+    r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?(?=[^\s"',;<>]{6})""",
     re.IGNORECASE | re.ASCII,
 )
+_VALUE = re.compile(r"""[^\s"',;<>]+""", re.ASCII)
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "bearer")
 
 #: Values that take fewer guesses than ten to this power are words or placeholders.
@@ -120,11 +122,19 @@ def find_secrets(text: str | None, ranks: dict[str, int], hard: float = HARD) ->
         for match in ASSIGN.finditer(text):
             if len(match[2]) >= 6:
                 spans.append(Span("assign", match.start(), match.end(), match.start(2)))
-        known = {span.value for span in spans}
+        known, stop, end, covered = list(spans), 0, 0, 0
         for match in CONTEXT.finditer(text):
-            if match.start(1) not in known and guess_cost(match[1].rstrip("."), ranks, hard) >= hard:
-                end = match.start(1) + len(match[1].rstrip("."))
-                spans.append(Span("guess", match.start(1), end, match.start(1)))
+            start = match.end()
+            if start >= stop:
+                stop = _VALUE.match(text, start).end()
+                end = start + len(text[start:stop].rstrip("."))
+            # A value that was found already, or lies in one that was, is not priced again.
+            at = bisect_right(known, start, key=lambda span: span.value) - 1
+            if end <= covered or at >= 0 and (known[at].value == start or known[at].end >= end):
+                continue
+            if guess_cost(text[start:end], ranks, hard) >= hard:
+                spans.append(Span("guess", start, end, start))
+                covered = end
     if "AKIA" in text:
         spans += [Span("access", *match.span(), match.start()) for match in ACCESS.finditer(text)]
     spans += [Span("hex", *match.span(), match.start()) for match in HEX.finditer(text)]

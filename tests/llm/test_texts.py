@@ -54,6 +54,15 @@ def test_long_values_are_priced_in_linear_time():
     assert find_secrets("token " + "-" * 20_000, {}) == []
 
 
+def test_credential_word_before_another_one():
+    # Made-up credentials.
+    ranks = {"password": 1, "token": 2}
+    for text in ("login password: p@ss#W0rd!9x", "secret token is p@ss#W0rd!9x.", "token=password=p@ss#W0rd!9x"):
+        spans = find_secrets(text, ranks)
+        assert sum(span.kind == "guess" for span in spans) == 1 and "W0rd" not in redact(text, spans)
+    assert len(find_secrets("token=%" * 20_000, ranks)) == 1
+
+
 def test_license_notices_with_errors(spark):
     ready = prepare(NOTICES, 2)
     text = "All rights reserved. Licenced under teh Apache License."
