@@ -45,8 +45,8 @@ _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "beare
 
 #: Values that take fewer guesses than ten to this power are words or placeholders.
 HARD = 10.0
-#: Size of the word list, and about how many documents it is learned from.
-WORDS, WORD_DOCS = 20_000, 5_000
+#: Size of the word list.
+WORDS = 20_000
 
 RUNS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _DATE = re.compile(r"(?:19|20)\d\d|\d{1,2}[-/.]?\d{1,2}[-/.]?(?:19|20)\d\d|(?:19|20)\d\d[-/.]?\d{1,2}[-/.]?\d{1,2}")
@@ -151,15 +151,14 @@ def redact(text: str | None, spans: list[Span], mark: str = "[REDACTED]") -> str
     return "".join([*parts, text[at:]]) if parts else text
 
 
-def word_ranks(docs: DataFrame, text_col: str = "text", words: int = WORDS, sample_docs: int = WORD_DOCS) -> dict[str, int]:
-    """The most frequent words of a bounded sample of documents, ranked from 1."""
-    texts = docs.select(F.col(text_col).alias("text")).filter("text is not null")
-    rows = texts.count()
-    if rows > sample_docs:
-        texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_docs / rows))
+def word_ranks(docs: DataFrame, text_col: str = "text", words: int = WORDS) -> dict[str, int]:
+    """The most frequent words of all documents, ranked from 1."""
+    texts = docs.select(F.col(text_col).alias("text"))
     found = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("length(word) >= 3")
-    top = found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
-    return {row.word: rank for rank, row in enumerate(top, 1)}
+    counts = found.groupBy("word").agg((-F.count("*")).alias("place"))
+    # A task merges the best of all parts, so that the driver gets a single list however many parts there are.
+    top = counts.orderBy("place", "word").limit(words).agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("all"))
+    return {entry.word: rank for rank, entry in enumerate(top.first()["all"], 1)}
 
 
 def spans_text(spans: list[Span]) -> str:

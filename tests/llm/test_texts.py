@@ -17,7 +17,7 @@ from patchwise.llm.language_id import fit_profiles, identify_languages
 from patchwise.llm.license_scan import NOTICES, PHRASES, prepare, scan_licenses, scan_text
 from patchwise.llm.piece_encoding import CharacterMap, PieceEncoder
 from patchwise.llm.queries import documents, tokenizer_file
-from patchwise.llm.secret_scan import find_secrets, guess_cost, redact, spans_text
+from patchwise.llm.secret_scan import find_secrets, guess_cost, redact, spans_text, word_ranks
 from patchwise.llm.sequence_packing import WordTokenizer, pack_documents, plan_sequences
 from tests.conftest import data_dir
 
@@ -63,6 +63,12 @@ def test_credential_word_before_another_one():
     assert len(find_secrets("token=%" * 20_000, ranks)) == 1
 
 
+def test_word_ranks_count_every_document(spark):
+    docs = spark.range(12_000).selectExpr("concat('common ', if(id % 4000 = 7, 'seldom', 'often'), ' ', id) as text")
+    assert word_ranks(docs.union(spark.sql("select null"))) == {"common": 1, "often": 2, "seldom": 3}
+    assert word_ranks(docs, words=2) == {"common": 1, "often": 2}
+
+
 def test_license_notices_with_errors(spark):
     ready = prepare(NOTICES, 2)
     text = "All rights reserved. Licenced under teh Apache License."
