@@ -36,8 +36,6 @@ SKETCH = 32
 #: A pair at the threshold shares this part of its sketches or more (24 of 32 values on
 #: average; fewer than 12 has odds of about one in a million, before any other list is tried).
 SHARED = 12 / 32
-#: Estimates this far below the threshold are about three standard deviations off.
-MARGIN = 0.25
 #: Longer lists are compared tile by tile instead of pair by pair.
 LONG_LIST = 64
 #: Sets in a tile.
@@ -86,8 +84,8 @@ def rare_lists(sets: DataFrame) -> DataFrame:
     )
 
 
-def likely_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose sketches suggest a similarity near the threshold or above."""
+def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) without those whose sketches share less than a pair at the threshold ever does."""
     left = sets.select(F.col("set").alias("a"), F.col("sketch").alias("sketch_a"))
     right = sets.select(F.col("set").alias("b"), F.col("sketch").alias("sketch_b"))
     both = pairs.join(left, "a").join(right, "b")
@@ -100,7 +98,7 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame
                 x, y = (s.values.to_numpy().view(np.uint64) for s in (one, two))
                 union = np.union1d(x, y)[: max(len(x), len(y)) if min(len(x), len(y)) < SKETCH else SKETCH]
                 common = np.isin(union, np.intersect1d(x, y, assume_unique=True), assume_unique=True).sum()
-                keep.append(common >= (threshold / 100 - MARGIN) * len(union))
+                keep.append(common >= SHARED * len(union))
             mask = pa.array(keep, pa.bool_())
             yield [a.filter(mask), b.filter(mask)]
 
@@ -204,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     close = f"100 * least(n_shingles, n_other) >= {threshold} * greatest(n_shingles, n_other)"
     pairs = short.join(other, "value").filter("set < other").filter(close)
     pairs = pairs.select(F.col("set").alias("a"), F.col("other").alias("b")).distinct()
-    pairs = write_table(likely_pairs(pairs, sets, threshold), "likely-pairs")
+    pairs = write_table(likely_pairs(pairs, sets), "likely-pairs")
 
     long = lists.filter(F.col("sets") > LONG_LIST)
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(long.select("set")).distinct()

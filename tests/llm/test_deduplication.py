@@ -57,6 +57,12 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_whose_sketches_share_less_than_half(spark):
+    words = prose(586, 200)  # 148 of 196 shingles are common, but only 15 of the 32 smallest names
+    got = near_duplicates(documents(spark, [" ".join(words), " ".join(words[:152])])).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0)}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared, width = prose(3, 70), 35
     texts = [
