@@ -27,7 +27,7 @@ from patchwise.llm.batches import map_batches
 
 UNKNOWN = "und"
 PROFILE_LENGTH = 300
-#: Documents used for the profiles: a sample of about this many labelled rows.
+#: Documents used for each profile: all of a language, or a sample of about this many.
 FIT_ROWS = 20_000
 
 
@@ -93,12 +93,14 @@ class Profiles:
 def fit_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, fit_rows: int = FIT_ROWS) -> Profiles:
     """Learn one profile per language from columns `text` and `lang`.
 
-    `fit_rows` bounds the sample (chosen by a hash of the text, so alike in every run).
+    `fit_rows` bounds the sample of each language (chosen by a hash of the text, so alike in every run).
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    rows = labelled.count()
-    if rows > fit_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / rows))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    # The lowest place always counts, so that a language of a few repeated texts keeps one of them.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("lowest"))
+    sampled = place <= F.greatest("lowest", F.lit(1_000_000 * fit_rows) / F.col("rows"))
+    labelled = labelled.join(F.broadcast(sizes), "lang").filter(sampled).select("text", "lang")
 
     def start():
         def work(batch):

@@ -88,6 +88,12 @@ def test_held_out_languages(spark):
     assert {(r.lang_pred, r.score) for r in identify_languages(odd, fit_profiles(docs)).collect()} == {("und", 0.0)}
 
 
+def test_rare_languages_have_a_profile(spark):
+    texts = spark.range(3000).selectExpr("if(id = 5, 'καλημέρα κόσμε', concat('good morning ', id)) as text", "if(id = 5, 'el', 'en') as lang")
+    repeated = spark.range(900).selectExpr("'доброе утро' as text", "'ru' as lang")
+    assert fit_profiles(texts.union(repeated), fit_rows=20).languages == ["el", "en", "ru"]
+
+
 def test_pieces_are_those_of_the_library_and_cover_the_text():
     model = tokenizer_file("piece_bpe_32k.model")
     encoder, library = PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
