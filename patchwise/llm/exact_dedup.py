@@ -83,6 +83,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def key(id_column: str, digest: Column) -> Column:
         return F.concat(F.coalesce(F.col(id_column).cast("string"), F.lit("null")), F.lit(":"), F.hex(digest))
 
-    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(key("doc_id", F.unhex("text_sha256")).alias("_row"))
-    marked = docs.withColumn("_row", key(id_col, text_digest(text_col)))
-    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(key("doc_id", F.unhex("text_sha256")).alias(row))
+    marked = docs.withColumn(row, key(id_col, text_digest(text_col)))
+    return marked.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

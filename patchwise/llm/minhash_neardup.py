@@ -55,21 +55,21 @@ def set_name(shingles: np.ndarray) -> bytes:
 
 
 def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, the set's name and its smallest shingle names."""
+    """doc_id, text_key, n_shingles, the set's name and its smallest shingle names."""
 
     def start():
         def work(batch):
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             smallest = [s[:SKETCH].view(np.int64) for s in sets]
-            yield [batch.column(0), [len(s) for s in sets], [set_name(s) for s in sets], smallest]
+            yield [batch.column(0), batch.column(2), [len(s) for s in sets], [set_name(s) for s in sets], smallest]
 
         return work
 
-    return map_batches(docs, {"doc_id": "long", "n_shingles": "long", "set": "binary", "sketch": "array<long>"}, start)
+    return map_batches(docs, {"doc_id": "long", "text_key": "long", "n_shingles": "long", "set": "binary", "sketch": "array<long>"}, start)
 
 
 def rare_lists(sets: DataFrame) -> DataFrame:
@@ -190,9 +190,8 @@ def tile_links(lists: DataFrame, full: DataFrame, threshold: int) -> DataFrame:
     return met.join(full, "set").groupBy("value", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept."""
-    docs = _documents(docs, id_col, text_col)
+def _grouped(docs: DataFrame, threshold: int) -> DataFrame:
+    """One row per document: doc_id, text_key, n_shingles and `first`, the first document (id and text) of its group."""
     prints = write_table(sketches(docs), "sketches")
     sets = prints.filter("n_shingles > 0").groupBy("set", "n_shingles").agg(F.first("sketch").alias("sketch"))
     lists = write_table(rare_lists(sets), "shared-values")
@@ -211,13 +210,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = prints.filter("n_shingles > 0").join(groups.withColumnRenamed("node", "set"), "set", "left")
     named = named.withColumn("component", F.coalesce("component", "set"))
-    lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(lowest, "component").select("doc_id", "n_shingles", "component_id")
-    alone = prints.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    row = F.struct("doc_id", "text_key")
+    first = named.groupBy("component").agg(F.min(row).alias("first"))
+    linked = named.join(first, "component").select("doc_id", "text_key", "n_shingles", "first")
+    return linked.unionByName(prints.filter("n_shingles = 0").select("doc_id", "text_key", "n_shingles", row.alias("first")))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept."""
+    grouped = _grouped(_documents(docs, id_col, text_col), threshold)
+    component = F.col("first.doc_id")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD) -> DataFrame:
-    """The documents without those that another one of their group stands for."""
-    groups = near_duplicates(docs, id_col, text_col, threshold).filter("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(groups, docs[id_col] == groups["_dropped"], "left_anti")
+    """The documents without those that another one of their group stands for.
+
+    A document is told by its id and text, so another text under the same id is judged
+    on its own. Rows that repeat both all stay, or all go.
+    """
+    grouped = _grouped(_documents(docs, id_col, text_col), threshold)
+    gone = grouped.filter(~F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))).select("doc_id", "text_key")
+    same = docs[id_col].cast("long").eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs[text_col]) == gone["text_key"])
+    return docs.join(gone, same, "left_anti")
