@@ -40,6 +40,11 @@ CONTEXT = re.compile(
     r"""["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?(?=[^\s"',;<>]{6})""",
     re.IGNORECASE | re.ASCII,
 )
+#: Between a credential word and its value there is more than words in a sentence.
+_ASSIGNED = re.compile(r"""[:="']""")
+#: An address without a login or parameters.
+_ADDRESS = re.compile(r"(?:[a-z][a-z0-9+.-]*://|www\.)[^@?=]*", re.IGNORECASE | re.ASCII)
+_KINDS_OF_CHARACTER = [re.compile(pattern) for pattern in (r"[^\W\d_A-Z]", r"[A-Z]", r"\d", r"[\W_]")]
 _VALUE = re.compile(r"""[^\s"',;<>]+""", re.ASCII)
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "login", "bearer")
 
@@ -114,6 +119,17 @@ def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> f
     return best[-1]
 
 
+def _plausible(context: str, value: str) -> bool:
+    """Whether a value may be a credential at all.
+
+    What merely follows a credential word in a sentence is mostly another word, so it
+    must mix three of small letters, capitals, digits and signs.
+    """
+    if _ADDRESS.fullmatch(value):
+        return False
+    return bool(_ASSIGNED.search(context)) or sum(bool(kind.search(value)) for kind in _KINDS_OF_CHARACTER) >= 3
+
+
 def find_secrets(text: str | None, ranks: dict[str, int], hard: float = HARD) -> list[Span]:
     """All spans of one text in order."""
     text, spans = text or "", []
@@ -132,7 +148,7 @@ def find_secrets(text: str | None, ranks: dict[str, int], hard: float = HARD) ->
             at = bisect_right(known, start, key=lambda span: span.value) - 1
             if end <= covered or at >= 0 and (known[at].value == start or known[at].end >= end):
                 continue
-            if guess_cost(text[start:end], ranks, hard) >= hard:
+            if _plausible(match[0], text[start:end]) and guess_cost(text[start:end], ranks, hard) >= hard:
                 spans.append(Span("guess", start, end, start))
                 covered = end
     if "AKIA" in text:
