@@ -67,7 +67,7 @@ class WordTokenizer:
     def _direct(self, word: str) -> bytes | None:
         """Ids of a plain word straight from the vocabulary model, or None if it needs the whole tokenizer."""
         match = _WORD.fullmatch(word)
-        lower = match[1].lower() if match else ""
+        lower = match[1].lower() if match and match[1].isalpha() else ""
         if not lower or max(lower) >= "̀":
             return None
         found = self.whole.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))
