@@ -5,10 +5,10 @@ most `capacity` entries however large the corpus is. The configuration linear
 program over it (how often to use each way of filling a sequence) is solved by
 multiplicative weights: every round prices the lengths by how much of them is
 still uncovered and finds the most valuable filling with a knapsack dynamic
-program. Whole multiples of the fillings are kept; what rounding leaves over is
-filled largest piece first. The plan is broadcast (its size depends on
-`capacity` alone) and every piece finds its place from its rank among the pieces
-of its length.
+program. The fillings are rounded to whole numbers; the few pieces that several
+passes leave over are filled in largest first. The plan is broadcast (its size
+depends on `capacity` alone) and every piece finds its place from its rank among
+the pieces of its length.
 
 Rules: a document is its token ids followed by an end id, so a null or empty text
 still takes one token. Only documents longer than a sequence are cut. Repeated
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,10 +31,15 @@ from patchwise.llm.batches import map_batches
 from patchwise.session import write_table
 
 CAPACITY = 4096
-#: Rounds of multiplicative weights.
-ROUNDS = 150
+#: Rounds of multiplicative weights, and how often what rounding leaves over is planned anew.
+ROUNDS = 1000
+PASSES = 4
+#: Classes of nearly equal length.
+CLASSES = 256
 #: Groups into which the pieces of one length are dealt for ranking.
 GROUPS = 64
+#: Full-length pieces in a group, about.
+GROUP_ROWS = 250_000
 #: Words remembered per task; the memory is emptied when it is full.
 REMEMBERED = 700_000
 
@@ -121,7 +127,7 @@ def best_filling(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dict
     best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
     for room in range(1, capacity + 1):
         totals = best[room - 1 :: -1] + worth[1 : room + 1]
-        take = int(totals.argmax())
+        take = room - 1 - int(totals[::-1].argmax())  # of equal ones the longest, as short pieces fit in later
         if totals[take] > best[room - 1]:
             best[room], choice[room] = totals[take], take + 1
         else:
@@ -145,12 +151,12 @@ def fractional_fillings(counts: dict[int, int], capacity: int, rounds: int) -> l
     used: dict[tuple, float] = {}
     for _ in range(rounds):
         # A length weighs less the more of it is covered already; longer pieces are worth their room.
-        values = lengths * np.exp(-4.0 * covered / wanted)
-        filling = best_filling(lengths, values, capacity)
+        share = covered / wanted
+        filling = best_filling(lengths, lengths * np.exp(-8.0 * (share - share.min())), capacity)
         at = np.searchsorted(lengths, list(filling))
         takes = np.array(list(filling.values()))
-        # Go on until the scarcest length of the filling has gained a quarter of what is wanted.
-        times = float((wanted[at] / takes).min()) / 4
+        # Go on until the scarcest length of the filling has gained an eighth of what is wanted.
+        times = float((wanted[at] / takes).min()) / 8
         covered[at] += takes * times
         key = tuple(sorted(filling.items()))
         used[key] = used.get(key, 0.0) + times
@@ -158,32 +164,97 @@ def fractional_fillings(counts: dict[int, int], capacity: int, rounds: int) -> l
     return [(dict(filling), times / over) for filling, times in used.items()]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
-    """Fillings with whole numbers of sequences that hold exactly the counted pieces."""
-    left = {length: n for length, n in counts.items() if n > 0}
-    full = left.pop(capacity, 0)
-    plan = [({capacity: full and 1}, full)] if full else []
-    if not left:
-        return plan
-    for filling, times in sorted(fractional_fillings(left, capacity, rounds), key=lambda item: -item[1]):
-        times = min([int(times), *(left.get(length, 0) // n for length, n in filling.items())])
-        room = capacity - sum(length * n for length, n in filling.items())
-        # Poorly filled sequences are left to the last step.
-        if times > 0 and room <= capacity // 256:
-            plan.append((filling, times))
-            for length, n in filling.items():
-                left[length] -= n * times
-    while left := {length: n for length, n in left.items() if n}:
-        filling, room = {}, capacity
-        for length in sorted(left, reverse=True):
-            if length <= room:
-                filling[length] = min(left[length], room // length)
-                room -= length * filling[length]
-        times = min(left[length] // n for length, n in filling.items())
-        plan.append((filling, times))
+class _Pieces:
+    """How many pieces of each length are still to be placed."""
+
+    def __init__(self, counts: dict[int, int]):
+        self.counts = {length: n for length, n in counts.items() if n > 0}
+        self.lengths = sorted(self.counts)
+
+    def fill(self, room: int, filling: dict[int, int], times: int = 1, pieces: int | None = None) -> int:
+        """Add the longest pieces that fit and are there `times` times, at most `pieces` of them; returns the room left."""
+        at = bisect_right(self.lengths, room)
+        while at and room and pieces != 0:
+            length = self.lengths[at - 1]
+            n = min(self.counts[length] // times - filling.get(length, 0), room // length)
+            n = n if pieces is None else min(n, pieces)
+            if n > 0:
+                filling[length] = filling.get(length, 0) + n
+                room -= length * n
+                pieces = pieces and pieces - n
+            at = min(at - 1, bisect_right(self.lengths, room))
+        return room
+
+    def take(self, filling: dict[int, int], times: int) -> None:
         for length, n in filling.items():
-            left[length] -= n * times
-    return plan
+            self.counts[length] -= n * times
+            if not self.counts[length]:
+                del self.counts[length]
+                del self.lengths[bisect_left(self.lengths, length)]
+
+    def times(self, filling: dict[int, int]) -> int:
+        """How many sequences can be filled alike."""
+        return min(self.counts[length] // n for length, n in filling.items())
+
+
+def plan_sequences(
+    counts: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS, passes: int = PASSES
+) -> tuple[list[tuple[dict[int, int], int]], int]:
+    """Fillings with whole numbers of sequences that hold exactly the counted pieces, and how many the program planned.
+
+    The program works on classes of nearly equal length, so that a class has many pieces
+    even where a length has few. Its fillings are rounded down and made up of the classes'
+    actual pieces, the last of each sequence being the longest that fits. Short pieces fill
+    the room that is left. What rounding leaves over goes through the program again.
+    """
+    left = _Pieces(counts)
+    plan: list[tuple[dict[int, int], int]] = []
+
+    def use(filling: dict[int, int], times: int) -> int:
+        plan.append((filling, times))
+        left.take(filling, times)
+        return times
+
+    if capacity in left.counts:
+        use({capacity: 1}, left.counts[capacity])
+    unit, short, planned = max(1, capacity // CLASSES), capacity // 32, 0
+    for again in range(passes):
+        classes: dict[int, int] = {}
+        for length in left.lengths[bisect_right(left.lengths, short) :]:
+            classes[-(-length // unit)] = classes.get(-(-length // unit), 0) + left.counts[length]
+        if not classes:
+            break
+        for filling, share in sorted(fractional_fillings(classes, capacity // unit, rounds), key=lambda item: -item[1]):
+            times = int(share + 0.5 * (again > 0))
+            while times > 0 and (own := _actual_pieces(filling, left, unit, capacity)):
+                done = use(own, min(times, left.times(own)))
+                times, planned = times - done, planned + done
+    while left.counts:
+        filling: dict[int, int] = {}
+        left.fill(capacity, filling)
+        use(filling, left.times(filling))
+    return plan, planned
+
+
+def _actual_pieces(classes: dict[int, int], left: _Pieces, unit: int, capacity: int) -> dict[int, int]:
+    """Pieces for one filling by classes, or nothing if they don't fill a sequence."""
+    own: dict[int, int] = {}
+    room, last = capacity, min(classes)
+    for size, n in sorted(classes.items(), reverse=True):
+        at = bisect_right(left.lengths, size * unit)
+        n -= size == last
+        while n > 0:
+            at -= 1
+            if at < 0 or left.lengths[at] <= (size - 1) * unit:
+                return {}
+            length = left.lengths[at]
+            own[length] = min(n, left.counts[length])
+            room -= length * own[length]
+            n -= own[length]
+    room = left.fill(room, own, pieces=1)
+    room = left.fill(room, own)
+    # A poorly filled sequence is left to the last step.
+    return own if room <= capacity // 256 else {}
 
 
 def _places(plan: list[tuple[dict[int, int], int]], capacity: int) -> dict[str, np.ndarray]:
@@ -204,26 +275,30 @@ def _places(plan: list[tuple[dict[int, int], int]], capacity: int) -> dict[str,
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to written pieces (see `tokenised_pieces`)."""
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(GROUPS)))
+    # Cut documents give full pieces, which may be most of the corpus, so their groups grow in number with the table.
+    full_groups = max(GROUPS, pieces.count() // GROUP_ROWS)
+    groups = F.when(F.col("length") == capacity, full_groups).otherwise(GROUPS)
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), groups))
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_n"))
-    rows = sizes.collect()  # at most capacity * GROUPS rows
-    table = np.zeros((capacity + 1, GROUPS), dtype=np.int64)
-    for row in rows:
-        table[row["length"], row["_group"]] = row["_n"]
-    counts = {length: int(n) for length, n in enumerate(table.sum(axis=1)) if n}
-    before = np.cumsum(table, axis=1) - table
-    places = _places(plan_sequences(counts, capacity), capacity)
+    table = np.zeros(capacity * GROUPS + full_groups, dtype=np.int64)
+    for row in sizes.collect():  # at most one row per entry of the table
+        table[row["length"] * GROUPS + row["_group"]] = row["_n"]
+    before = np.concatenate((np.zeros(1, np.int64), np.cumsum(table)))
+    starts = before[np.arange(capacity + 1) * GROUPS]
+    totals = np.diff(starts, append=before[-1])
+    counts = {length: int(n) for length, n in enumerate(totals) if n}
+    places = _places(plan_sequences(counts, capacity)[0], capacity)
     keys = places["length"] << 40 | places["rank"]
-    shared = pieces.sparkSession.sparkContext.broadcast((before, places, keys))
+    shared = pieces.sparkSession.sparkContext.broadcast((before, starts, places, keys))
     in_order = W.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32", "start")
     ranked = dealt.withColumn("_rank", F.row_number().over(in_order) - 1)
 
     def start():
-        before, places, keys = shared.value
+        before, starts, places, keys = shared.value
 
         def work(batch):
             length, group, rank = (batch.column(name).to_numpy() for name in ("length", "_group", "_rank"))
-            rank = rank + before[length, group]
+            rank = rank + before[length * GROUPS + group] - starts[length]
             at = np.searchsorted(keys, length << 40 | rank, side="right") - 1
             nth = rank - places["rank"][at]
             each = places["each"][at]

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from patchwise.llm import language_id
 from patchwise.llm.chat_windows import escape, format_conversations, read_turns, unescape
 from patchwise.llm.language_id import fit_profiles, identify_languages
 from patchwise.llm.license_scan import NOTICES, PHRASES, prepare, scan_licenses, scan_text
@@ -43,6 +44,22 @@ def test_guess_cost_takes_the_cheapest_cut():
     assert guess_cost("Dr4gon", ranks) < guess_cost("dragonsummer", ranks) < guess_cost("vK9$wq2!Lz7", ranks)
 
 
+def test_planted_secrets_are_found_and_clean_sentences_left_alone(spark):
+    docs = documents(spark, data_dir("sf0.01"))
+    ranks = word_ranks(docs)
+    rng = random.Random(4)
+    # Made-up credentials: twelve characters of four kinds.
+    secrets = ["".join(rng.sample("abcdefkmxz", 4) + rng.sample("QWRTZKLP", 3) + rng.sample("23456789", 3) + rng.sample("!#$%", 2)) for _ in range(300)]
+    places = ["password {} works", "the token is {} today", "login {}, then wait", "credentials: {}", "bearer {}"]
+    found = sum(bool(find_secrets(rng.choice(places).format(secret), ranks)) for secret in secrets)
+    words = ["internationalization", "Liechtensteiner", "https://example.com/account/settings", "www.example.com/help", "counter-revolutionary"]
+    words += [word for word in ranks if len(word) > 7]
+    words += [a + b for a, b in zip(words[9:400], words[10:401])]  # compounds, as in German
+    clean = [place.format(word) for word in words for place in ("the token {} is", "his secret {} bank", "login {} or leave", "the password is {}")]
+    alarms = sum(bool(find_secrets(text, ranks)) for text in clean)
+    assert found == len(secrets) and alarms == 0 and len(clean) > 1000
+
+
 def test_long_values_are_priced_in_linear_time():
     # A made-up token, longer than any password.
     token = ".".join("".join(random.Random(i).choices("abcXYZ0189_-", k=150)) for i in range(3))
@@ -88,6 +105,14 @@ def test_held_out_languages(spark):
     assert {(r.lang_pred, r.score) for r in identify_languages(odd, fit_profiles(docs)).collect()} == {("und", 0.0)}
 
 
+def test_long_texts_are_counted_in_steps(monkeypatch):
+    for text in ("", "a", "ab cd, ef", "no" * 40, " é 1 ü " * 9):
+        whole = language_id.ngram_counts(text)
+        with monkeypatch.context() as small:
+            small.setattr(language_id, "STEP", 5)
+            assert all((a == b).all() for a, b in zip(whole, language_id.ngram_counts(text), strict=True))
+
+
 def test_rare_languages_have_a_profile(spark):
     texts = spark.range(3000).selectExpr("if(id = 5, 'καλημέρα κόσμε', concat('good morning ', id)) as text", "if(id = 5, 'el', 'en') as lang")
     repeated = spark.range(900).selectExpr("'доброе утро' as text", "'ru' as lang")
@@ -125,7 +150,7 @@ def test_word_by_word_ids_are_those_of_whole_texts():
 def test_plans_hold_exactly_the_counted_pieces():
     rng = random.Random(2)
     for counts in ({}, {64: 3}, {1: 1000}, Counter(rng.randrange(1, 65) for _ in range(3000))):
-        plan = plan_sequences(dict(counts), 64, rounds=20)
+        plan, _ = plan_sequences(dict(counts), 64, rounds=20)
         held = Counter()
         for filling, times in plan:
             assert times > 0 and sum(length * n for length, n in filling.items()) <= 64
@@ -135,6 +160,14 @@ def test_plans_hold_exactly_the_counted_pieces():
         assert sum(times for _, times in plan) <= 1 + 1.02 * sum(length * n for length, n in counts.items()) / 64
 
 
+def test_the_program_plans_most_sequences():
+    rng = random.Random(3)
+    counts = Counter(min(4095, 1 + int(rng.expovariate(1 / 900))) for _ in range(5000))
+    plan, planned = plan_sequences(counts)
+    total, least = sum(times for _, times in plan), -(-sum(length * n for length, n in counts.items()) // 4096)
+    assert planned > 0.85 * total and total <= 1.005 * least
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     docs = spark.createDataFrame([(i, "word " * (i % 40)) for i in range(200)] + [(7, None)], "doc_id long, text string")
     rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), capacity=32).collect()
