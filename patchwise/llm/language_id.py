@@ -29,6 +29,8 @@ UNKNOWN = "und"
 PROFILE_LENGTH = 300
 #: Documents used for each profile: all of a language, or a sample of about this many.
 FIT_ROWS = 20_000
+#: Letters counted at a time, so that a text of any length takes little memory beside itself.
+STEP = 1 << 18
 
 
 def _letter_codes() -> np.ndarray:
@@ -48,14 +50,31 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     if _codes is None:
         _codes = _letter_codes()
     letters = _codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
-    letters = np.concatenate((np.zeros(1, np.uint32), letters, np.zeros(1, np.uint32))).astype(np.int64)
+    letters = np.concatenate((np.zeros(1, np.uint32), letters, np.zeros(1, np.uint32)))
     # Only one blank between words.
     letters = letters[np.concatenate((np.ones(1, bool), (letters[1:] > 0) | (letters[:-1] > 0)))]
+    # Every sequence belongs to the step in which it starts; the two letters that follow a step complete its last ones.
+    return added_up([_sequences(letters[at : at + STEP + 2].astype(np.int64), STEP) for at in range(0, len(letters), STEP)])
+
+
+def _sequences(letters: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences that start within the first `step` letters, and how often each does."""
     pairs = letters[:-1] << 16 | letters[1:]
     triples = letters[:-2] << 32 | pairs[1:] if len(letters) > 2 else np.empty(0, np.int64)
-    middle = letters[1:-1] > 0
-    keys = np.concatenate((letters[letters > 0], pairs | 1 << 48, triples[middle] | 1 << 49))
-    return np.unique(keys, return_counts=True) if middle.any() else (keys[:0], keys[:0])
+    single, middle = letters[:step], letters[1:-1] > 0
+    if not letters.any():
+        return letters[:0], letters[:0]
+    keys = np.concatenate((single[single > 0], pairs[:step] | 1 << 48, triples[middle][:step] | 1 << 49))
+    return np.unique(keys, return_counts=True)
+
+
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their total counts over all parts."""
+    if len(parts) == 1:
+        return parts[0]
+    keys, places = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([counts for _, counts in parts]), len(keys))
+    return keys, counts.astype(np.int64)
 
 
 def ranked(keys: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
@@ -102,14 +121,23 @@ def fit_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH, fit_rows: in
     sampled = place <= F.greatest("lowest", F.lit(1_000_000 * fit_rows) / F.col("rows"))
     labelled = labelled.join(F.broadcast(sizes), "lang").filter(sampled).select("text", "lang")
 
+    def counted(lang: str, texts: list[str]) -> list:
+        keys, counts = ngram_counts("\n".join(texts))
+        return [[lang] * len(keys), keys, counts]
+
     def start():
         def work(batch):
             texts: dict[str, list[str]] = {}
-            for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
+            sizes: dict[str, int] = {}
+            for text, lang in zip(*batch.columns):
+                text, lang = text.as_py(), lang.as_py()
                 texts.setdefault(lang, []).append(text)
+                sizes[lang] = sizes.get(lang, 0) + len(text)
+                if sizes[lang] >= STEP:
+                    yield counted(lang, texts.pop(lang))
+                    del sizes[lang]
             for lang, own in texts.items():
-                keys, counts = ngram_counts("\n".join(own))
-                yield [[lang] * len(keys), keys, counts.astype(np.int64)]
+                yield counted(lang, own)
 
         return work
 
