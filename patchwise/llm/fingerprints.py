@@ -16,32 +16,53 @@ depend on the text alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common English, German, French and Spanish words of three and more letters. Words of one or two letters are all anchors.
+#: Very common English, German, French and Spanish words of three and more letters. Words of one or two letters are all anchors.
 ANCHORS = """
-    all and are but can for from had has have her his its not our she that the their there they this was were which who will with you your
-    aber auch auf aus bei das dem den der des die ein eine einem einen einer für hat ist mit nach nicht sich sie sind und von war wie wir zum zur
-    aux avec ces cette dans des elle est être ils les leur mais nous ont par pas plus pour que qui ses son sont sur une vous
-    como con del ella era esta este las los más muy nos para pero por sin sobre sus también una
+    and are for from has have that the this was were with you
+    auf das dem den der des die ein eine ist mit nicht sie und von
+    dans est les par pas pour que qui sur une
+    con del las los para por una
 """
 #: Content words in a chain.
 CHAIN = 3
 #: Less likeness than this counts as none.
 LEAST = 0.05
 
-_ANCHOR = f"(?:{'|'.join(sorted(set(ANCHORS.split())))}|[^ ]{{1,2}})"
-_CONTENT = f"(?!{_ANCHOR}(?: |$))[^ ]+"
-_SPOT = f"(?:^|(?<![^ ]){_ANCHOR} )({_CONTENT}(?: {_CONTENT}){{0,{CHAIN - 1}}})"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for the words that looks at each first letter once."""
+    ends: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        ends.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{letter}(?:{'|'.join(own)})" for letter, own in ends.items())
+
+
+_ANCHOR = f"(?:[^ ]{{1,2}}|{_any_of(ANCHORS.split())})(?: |$)"
+_CONTENT = f"(?!{_ANCHOR})[^ ]++"
+_SPOT = f"(?:^|\\b{_ANCHOR})({_CONTENT}(?: {_CONTENT}){{0,{CHAIN - 1}}})"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def signatures(text: Column) -> Column:
     """The sorted set of a text's signatures, as 64-bit numbers."""
+
+    def marks(plain: Column) -> Column:
+        whole = F.when(plain != "", F.array(plain)).otherwise(F.array().cast("array<string>"))
+        found = F.regexp_extract_all(plain, F.lit(_SPOT), F.lit(1))
+        return _once(found, lambda chains: F.when(F.size(chains) > 0, chains).otherwise(whole))
+
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    chains = F.transform(F.regexp_extract_all(plain, F.lit(_SPOT), F.lit(1)), lambda chain: F.xxhash64(chain))
-    whole = F.when(plain != "", F.array(F.xxhash64(plain))).otherwise(F.array().cast("array<bigint>"))
-    return F.when(F.size(chains) > 0, F.array_sort(F.array_distinct(chains))).otherwise(whole)
+    return F.sort_array(F.array_distinct(F.transform(_once(plain, marks), lambda chain: F.xxhash64(chain))))
 
 
 def fingerprint(marks: Column) -> Column:
