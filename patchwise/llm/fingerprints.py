@@ -43,9 +43,8 @@ def _any_of(words: list[str]) -> str:
     return "|".join(f"{letter}(?:{'|'.join(own)})" for letter, own in ends.items())
 
 
-_ANCHOR = f"(?:[^ ]{{1,2}}|{_any_of(ANCHORS.split())})(?: |$)"
-_CONTENT = f"(?!{_ANCHOR})[^ ]++"
-_SPOT = f"(?:^|\\b{_ANCHOR})({_CONTENT}(?: {_CONTENT}){{0,{CHAIN - 1}}})"
+#: An anchor with the blank before it.
+_BREAK = f" (?:[^ ]{{1,2}}|{_any_of(ANCHORS.split())})(?= )"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,7 +57,8 @@ def signatures(text: Column) -> Column:
 
     def marks(plain: Column) -> Column:
         whole = F.when(plain != "", F.array(plain)).otherwise(F.array().cast("array<string>"))
-        found = F.regexp_extract_all(plain, F.lit(_SPOT), F.lit(1))
+        behind = F.split(F.concat(F.lit(" "), plain, F.lit(" ")), _BREAK)
+        found = F.array_remove(F.transform(behind, lambda words: F.substring_index(F.trim(words), " ", CHAIN)), "")
         return _once(found, lambda chains: F.when(F.size(chains) > 0, chains).otherwise(whole))
 
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
