@@ -48,9 +48,9 @@ def validate(entries: DataFrame) -> DataFrame:
     )
     early = first.filter(F.col("_p").isNotNull()).select("catalog_version", "cve_id", F.col("_p").alias("problem"))
     # Among entries passing the first two rules, every occurrence after the first
-    # of an id is a repeat; the representative is fixed by its date text.
+    # of an id is a repeat. One with a bad date counts as the first, so that its date is reported too.
     w = Window.partitionBy("catalog_version", "cve_id").orderBy(
-        iso_date(F.col("date_added")).isNull(), F.col("date_added")
+        iso_date(F.col("date_added")).isNotNull(), F.col("date_added")
     )
     passing = first.filter(F.col("_p").isNull()).withColumn("_n", F.row_number().over(w))
     later = passing.select(

@@ -20,7 +20,8 @@ from patchwise.session import write_table
 
 INCLUDE = r"\A(-r|--requirement|-c|--constraint)(?:\s+|=)(\S+)\z"
 URL_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*://"
-_SPEC = r"(?:===|==|!=|<=|>=|~=|<|>)\s*[A-Za-z0-9.*+!_-]+"
+# Only the version after === may be empty.
+_SPEC = r"(?:===\s*[A-Za-z0-9.*+!_-]*|(?:==|!=|<=|>=|~=|<|>)\s*[A-Za-z0-9.*+!_-]+)"
 REQUIREMENT = (
     r"\A[A-Za-z0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?"
     r"\s*(?:\[\s*(?:[A-Za-z0-9][A-Za-z0-9._-]*(?:\s*,\s*[A-Za-z0-9][A-Za-z0-9._-]*)*)?\s*\])?"

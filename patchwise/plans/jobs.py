@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.times import ntz
-from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, quality, records, reports, syncs
+from patchwise.operators import backtest, deps, epss, findings, kev, mart, nvd, priority, quality, records, reports, syncs, upkeep
 from patchwise.params import Params
+from patchwise.partstore import PartStore
 from patchwise.plans.incremental import IngestStore
 from patchwise.plans.workspace import Workspace, workspace
 from patchwise.session import new_location
@@ -69,13 +70,18 @@ def nvd_change_counts(spark, root, params: Params | None = None):
     return counts.select("feed", "landed_at", F.col("new").cast("bigint"), F.col("updated").cast("bigint"))
 
 
-def nvd_upsert(spark, root, cutover: dt.datetime = NVD_UPSERT_FROM, params: Params | None = None):
-    """The store of earlier batches merged with the later landings (later-or-equal wins)."""
+def nvd_upsert(spark, root, cutover: dt.datetime = NVD_UPSERT_FROM, params: Params | None = None, folder: str | None = None):
+    """The store of earlier batches merged with the later landings (later-or-equal wins).
+
+    The store is kept in `folder`, in hash buckets of which a merge rewrites only those it touches.
+    """
     ws = _ws(spark, root, params)
     before = F.col("landed_at") < ntz(cutover)
     store = nvd.merge_batches(nvd.accepted_rows(ws.nvd_prepared.filter(before)))
     incoming = nvd.reduce_incoming(ws.nvd_prepared.filter(~before))
-    return nvd.upsert(store.select(*nvd.STORE_COLUMNS), incoming.select(*nvd.STORE_COLUMNS))
+    kept = PartStore(spark, folder or new_location(spark, "record-store"))
+    upkeep.upsert_records(kept, store.select(*nvd.STORE_COLUMNS))
+    return upkeep.upsert_records(kept, incoming.select(*nvd.STORE_COLUMNS))
 
 
 def nvd_sync_window(spark, root, params: Params | None = None):
@@ -213,6 +219,15 @@ def epss_backfill_plan(
     return epss.backfill_plan(available, stored, since, until)
 
 
+def score_store_upkeep(spark, root, params: Params | None = None, folder: str | None = None):
+    """Upkeep of the lasting score store in `folder` (a new one if not given): days loaded, kept and removed."""
+    ws = _ws(spark, root, params)
+    store = PartStore(spark, folder or new_location(spark, "score-store"))
+    return upkeep.keep_scores_up(
+        store, ws.epss_store, EPSS_BACKFILL_SINCE, EPSS_BACKFILL_UNTIL, ws.params.epss_keep_days, EPSS_STORED_FROM
+    )
+
+
 # --- mart, priorities ------------------------------------------------------------
 
 
@@ -415,8 +430,11 @@ def asset_scan(spark, root, params: Params | None = None):
     return _ws(spark, root, params).asset_packages
 
 
-def asset_replace(spark, root, cutover: dt.datetime = ASSET_RESCAN_FROM, params: Params | None = None):
-    """Per-asset replacement after a rescan: successful rescans replace, failures keep."""
+def asset_replace(spark, root, cutover: dt.datetime = ASSET_RESCAN_FROM, params: Params | None = None, folder: str | None = None):
+    """Per-asset replacement after a rescan: successful rescans replace, failures keep.
+
+    Packages, vulnerabilities and assets are kept in `folder` and switch together.
+    """
     ws = _ws(spark, root, params)
     reports_all = ws.table("resolver_reports")
     cut = ntz(cutover)
@@ -429,8 +447,16 @@ def asset_replace(spark, root, cutover: dt.datetime = ASSET_RESCAN_FROM, params:
     new_status = later.join(latest_new, ["asset", "resolved_at"], "left_semi").select("asset", "resolved_at", "status")
     new_chosen = new_status.filter(F.col("status") == "ok").select("asset", "resolved_at")
     new = ws.packages_for(new_chosen)
-    replaced = deps.replace_assets(old, new, new_status, ws.assets)
-    return replaced.select("asset", "package", "version", "is_direct")
+    store = PartStore(spark, folder or new_location(spark, "scanned-assets"))
+
+    def tables(chosen: DataFrame, packages: DataFrame) -> dict[str, DataFrame]:
+        return {"packages": packages, "vulnerabilities": deps.asset_vulns(packages, ws.flaw_fixes), "assets": chosen.select("asset", "resolved_at")}
+
+    before, after = tables(old_chosen, old), tables(new_chosen, new)
+    upkeep.replace_together(store, before)
+    stored = {name: store.read(name, rows.schema) for name, rows in before.items()}
+    upkeep.replace_together(store, {name: deps.replace_assets(rows, after[name], new_status, ws.assets) for name, rows in stored.items()})
+    return store.read("packages", old.schema).select("asset", "package", "version", "is_direct")
 
 
 def asset_findings(spark, root, params: Params | None = None):

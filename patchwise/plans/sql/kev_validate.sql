@@ -20,7 +20,7 @@ marked AS (
     FROM entries
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY catalog_version, cve_id ORDER BY (NOT good_date), date_added) AS n
+    SELECT *, row_number() OVER (PARTITION BY catalog_version, cve_id ORDER BY good_date, date_added) AS n
     FROM marked WHERE early IS NULL
 )
 SELECT catalog_version, cve_id, early AS problem FROM marked WHERE early IS NOT NULL

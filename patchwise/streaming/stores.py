@@ -63,7 +63,8 @@ class VersionedTable:
 EPSS_STORE_SCHEMA = (
     "score_date date, cve_id string, epss double, percentile double, model_version string, loaded_at timestamp_ntz"
 )
-LOAD_LOG_SCHEMA = "source string, version string, row_count bigint, loaded_at timestamp_ntz, covered_until timestamp_ntz, batch int"
+LOG_COLUMNS = "source string, version string, row_count bigint, loaded_at timestamp_ntz, covered_until timestamp_ntz"
+LOAD_LOG_SCHEMA = f"{LOG_COLUMNS}, unit string, accepted boolean, batch int"
 
 
 def _staged(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -77,15 +78,15 @@ def _stage(batch: DataFrame, path: str, batch_id: int, key: str) -> None:
 
 
 def _log_loads(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Load-log rows of one micro-batch, written under its number."""
+    """Judgements of one micro-batch, refusals included, written under its number."""
     rows.write.mode("overwrite").parquet(f"{root}/load_log/batch={batch_id}")
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per accepted load, as last judged."""
+    """One row per load that is accepted as last judged; later rows of a load can turn it into a refused one."""
     log = _read_if_written(spark, f"{root}/load_log", LOAD_LOG_SCHEMA)
-    last = log.groupBy("source", "version", "loaded_at").agg(F.max("batch").alias("batch"))
-    return log.join(last, ["source", "version", "loaded_at", "batch"], "left_semi").drop("batch")
+    last = log.groupBy("source", "unit").agg(F.max("batch").alias("batch"))
+    return log.join(last, ["source", "unit", "batch"], "left_semi").filter("accepted").drop("batch", "unit", "accepted")
 
 
 def _run(spark: SparkSession, table: str, source: str, pattern: str | None, files: int, checkpoint: str, apply) -> None:
@@ -119,20 +120,22 @@ def epss_stream(
         staged = _staged(spark, landed, "epss_scores")
         days = [row.score_date for row in staged.filter(F.col("batch") == batch_id).select("score_date").distinct().collect()]
         touched = staged.filter(F.col("score_date").isin(days))
-        verdicts = epss.validate(touched, min_rows).filter("not refused").persist()
-        chosen = verdicts.groupBy("score_date").agg(F.max("loaded_at").alias("loaded_at"))
+        judged = epss.validate(touched, min_rows).persist()
+        chosen = judged.filter("not refused").groupBy("score_date").agg(F.max("loaded_at").alias("loaded_at"))
         fresh = touched.join(chosen, ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("score_date").parquet(store_path)
-        accepted = verdicts.select(
+        loads = judged.select(
             F.lit("epss").alias("source"),
             F.col("score_date").cast("string").alias("version"),
             "row_count",
             "loaded_at",
             F.lit(None).cast("timestamp_ntz").alias("covered_until"),
+            F.concat_ws(" ", "score_date", "loaded_at").alias("unit"),
+            (~F.col("refused")).alias("accepted"),
         )
-        _log_loads(accepted, root, batch_id)
+        _log_loads(loads, root, batch_id)
         index.write(index.read().filter(~F.col("score_date").isin(days)).unionByName(chosen), batch_id)
-        verdicts.unpersist()
+        judged.unpersist()
 
     _run(spark, "epss_scores", source, file_filter, files_per_trigger, f"{root}/_checkpoints/epss", apply)
     # A day whose only load turned out to be bad has files but no index row.
@@ -160,16 +163,19 @@ def nvd_stream(
         staged = _staged(spark, landed, "nvd_records")
         touched = staged.filter(F.col("batch") == batch_id).select("feed").distinct()
         accepted = nvd.accepted_rows(nvd.prepare_records(staged.join(touched, "feed", "left_semi").drop("batch")))
-        loads = accepted.groupBy("feed", "batch_landed_at").agg(
-            F.count(F.lit(1)).alias("row_count"), F.max("last_modified").alias("covered_until")
+        loads = accepted.groupBy("feed").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("last_modified").alias("covered_until"), F.max("batch_landed_at").alias("loaded_at")
         )
+        loads = touched.join(loads, "feed", "left")
         _log_loads(
             loads.select(
                 F.lit("nvd").alias("source"),
                 F.col("feed").alias("version"),
                 "row_count",
-                F.col("batch_landed_at").alias("loaded_at"),
+                "loaded_at",
                 "covered_until",
+                F.col("feed").alias("unit"),
+                F.col("row_count").isNotNull().alias("accepted"),
             ),
             root,
             batch_id,

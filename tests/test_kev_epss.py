@@ -25,6 +25,12 @@ def entry(cve, version="2026.10.01", released="2026-10-01 00:00:00", **kw):
     return row
 
 
+def test_a_bad_date_on_a_repeated_id_is_reported_too(spark):
+    rows = [entry("CVE-2025-5001"), entry("CVE-2025-5001", date_added="soon"), entry("CVE-2025-5001")]
+    found = sorted(r["problem"] for r in kev.validate(table(spark, "kev_entries", rows)).collect())
+    assert found == ["bad date", "repeated id", "repeated id"]
+
+
 def test_problems_are_found_per_catalog_version(spark):
     rows = [
         entry("CVE-2025-5001", version="w1"),

@@ -11,7 +11,7 @@ from patchwise.operators import requirements
 from patchwise.sources.tables import read_table
 from tests.conftest import data_dir
 
-SPEC = r"(?:===|==|!=|<=|>=|~=|<|>)\s*[A-Za-z0-9.*+!_-]+"
+SPEC = r"(?:(?:===|==|!=|<=|>=|~=|<|>)\s*[A-Za-z0-9.*+!_-]+|===)"
 NAME = r"[A-Za-z0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?"
 EXTRA = r"[A-Za-z0-9][A-Za-z0-9._-]*"
 REQ = rf"{NAME}\s*(?:\[\s*(?:{EXTRA}(?:\s*,\s*{EXTRA})*)?\s*\])?\s*(?:{SPEC}(?:\s*,\s*{SPEC})*)?\s*(?:;.*)?"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from patchwise.operators import epss, nvd
 from patchwise.sources.tables import read_table
 from patchwise.streaming.stores import epss_stream, nvd_stream, read_log
+from tests.builders import table, ts
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -68,7 +70,17 @@ def test_score_loads_spread_over_files_are_judged_whole(spark):
     assert not diff(got.collect(), epss.ingest(read_table(spark, data_dir(SCALE), "epss_scores")).collect())
     log = read_log(spark, state)
     accepted = epss.validate(read_table(spark, data_dir(SCALE), "epss_scores")).filter("not refused")
-    assert log.count() >= accepted.count()
+    assert log.count() == accepted.count()
+
+
+def test_a_load_that_later_rows_spoil_is_not_logged(spark):
+    # Made-up scores: the second file repeats an id of the load.
+    folder, state = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = {"score_date": dt.date(2026, 10, 1), "cve_id": "CVE-2024-1000", "epss": 0.1, "percentile": 0.2, "loaded_at": ts("2026-10-01 12:00:00")}
+    for part in ("a", "b"):
+        table(spark, "epss_scores", [row]).coalesce(1).write.parquet(f"{folder}/{part}")
+        stored = epss_stream(spark, folder, state)
+        assert (stored.count(), read_log(spark, state).count()) == ((1, 1) if part == "a" else (0, 0))
 
 
 def test_record_feeds_spread_over_files_are_judged_whole(spark):
