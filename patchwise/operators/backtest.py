@@ -6,16 +6,16 @@ what was known then. Six strategies rank all candidates of a date; the ranks
 of candidates later added to the catalog measure each strategy.
 
 Decision dates are one per month, so the date table is tiny and broadcast.
-Ranking sorts all candidates of all dates and strategies once (range
-partitioned, see `rank.dense_rank_by`), so no date or strategy has to fit in
-one task.
+Ranking counts how many candidates come before each exploited one, so the
+candidates are neither sorted nor shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchwise.operators.priority import lookup_deadline, lookup_decision
@@ -131,6 +131,10 @@ def calibration(cands: DataFrame, stored_scores: DataFrame) -> DataFrame:
     )
 
 
+#: Exploited candidates that are broadcast at most, at about one kilobyte each.
+MOST_COUNTED = 100_000
+
+
 def _strategy_keys(strategy: Column) -> list[Column]:
     """Sort key columns shared by every strategy; unused keys are constant per strategy."""
     dec = F.col("ssvc_decision")
@@ -159,8 +163,48 @@ def _strategy_keys(strategy: Column) -> list[Column]:
     return [k1.alias("_k1"), k2.alias("_k2"), k3.alias("_k3"), k4.alias("_k4")]
 
 
-def ranks(cands: DataFrame) -> DataFrame:
-    """Rank all candidates of each date six ways; keep the exploited ones."""
+def _place(strategy: str) -> Column:
+    """A candidate's place in a strategy's order as one value: smaller ones come first."""
+    k1, k2, k3, k4 = _strategy_keys(F.lit(strategy))
+    infinity = F.lit(float("inf"))
+    return F.struct(k1, k2, F.coalesce(-k3, infinity).alias("_k3"), F.coalesce(-k4, infinity).alias("_k4"), F.md5("cve_id").alias("_h"), "cve_id")
+
+
+def _not_after(strategy: str, halvings: int) -> Column:
+    """How many of a date's exploited candidates, sorted in `_<strategy>`, come no later than this one (by halving)."""
+    return F.expr(
+        f"aggregate(transform(sequence(0, {halvings}), i -> shiftleft(1, {halvings} - i)), 0, "
+        f"(found, step) -> if(coalesce(get(_{strategy}, found + step - 1) <= _place_{strategy}, false), found + step, found))"
+    )
+
+
+def ranks(cands: DataFrame, most_counted: int = MOST_COUNTED) -> DataFrame:
+    """Where each exploited candidate stands among all candidates of its date, in six orders.
+
+    Only exploited candidates need a rank, and that is how many others come before them. So each
+    candidate is placed between the exploited ones of its date, which are few and broadcast, and
+    the candidates in each gap are counted: nothing is sorted, and only counts are shuffled.
+    With more than `most_counted` exploited ones, all candidates are sorted instead.
+    """
+    exploited = cands.filter("exploited")
+    found = exploited.count()
+    if found > most_counted:
+        return sorted_ranks(cands)
+    marks = exploited.groupBy("decision_date").agg(*(F.sort_array(F.collect_list(_place(s))).alias(f"_{s}") for s in STRATEGIES))
+    placed = cands.select("decision_date", *(_place(s).alias(f"_place_{s}") for s in STRATEGIES)).join(F.broadcast(marks), "decision_date")
+    gaps = placed.select("decision_date", F.explode(F.array(*(F.struct(F.lit(s).alias("strategy"), _not_after(s, found.bit_length()).alias("gap")) for s in STRATEGIES))).alias("at"))
+    counts = gaps.groupBy("decision_date", "at.strategy", "at.gap").agg(F.count("*").alias("n"))
+    own = [marks.select("decision_date", F.lit(s).alias("strategy"), F.posexplode(f"_{s}.cve_id").alias("gap", "cve_id")) for s in STRATEGIES]
+    rows = counts.withColumn("cve_id", F.lit(None).cast("string")).unionByName(reduce(DataFrame.unionByName, own).withColumn("n", F.lit(0)))
+    order = Window.partitionBy("decision_date", "strategy")
+    before = F.sum("n").over(order.orderBy("gap").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select("decision_date", "cve_id", "strategy", (before + 1).alias("rank"), F.sum("n").over(order).alias("candidates")).filter(
+        "cve_id is not null"
+    )
+
+
+def sorted_ranks(cands: DataFrame) -> DataFrame:
+    """The same ranks by sorting all candidates of each date six ways."""
     per_date = cands.groupBy("decision_date").agg(F.count(F.lit(1)).alias("candidates"))
     strategies = cands.sparkSession.createDataFrame([(s,) for s in STRATEGIES], "strategy string")
     expanded = cands.select(
