@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from patchwise.operators import epss, loadlog, nvd
 from patchwise.partstore import Change, PartStore
+from patchwise.sources.tables import SCHEMAS
 
 RECORDS, SCORES, LOADS = "records", "scores", "load_log"
+#: Every accepted version by the run that judged its feed, and how each run judged its feeds.
+VERSIONS, FEEDS = "feed_versions", "feeds"
+FEED_SCHEMA = "feed string, accepted boolean, run bigint"
 #: Hash buckets of the record store; a change rewrites only those that it touches.
 BUCKETS = 64
 SCORE_SCHEMA = "score_date date, cve_id string, epss double, percentile double, model_version string, loaded_at timestamp_ntz"
@@ -34,6 +39,54 @@ def upsert_records(store: PartStore, incoming: DataFrame, buckets: int = BUCKETS
     return store.read(RECORDS, incoming.schema)
 
 
+def record_schema(spark: SparkSession) -> StructType:
+    """Columns of the records that `merge_feeds` stores."""
+    empty = nvd.prepare_records(spark.createDataFrame([], SCHEMAS["nvd_records"]))
+    return empty.withColumn("batch_landed_at", F.col("landed_at")).schema
+
+
+def stored_records(store: PartStore) -> DataFrame:
+    """The records that `merge_feeds` keeps, one row per CVE."""
+    return store.read(RECORDS, record_schema(store.spark)).select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)
+
+
+def merge_feeds(store: PartStore, run: int, judged: DataFrame, rows: DataFrame, buckets: int = BUCKETS) -> dict[str, Change]:
+    """The changes, yet to be committed, that apply newly judged feeds to the record store.
+
+    `judged` has (feed, accepted), and `rows` the accepted versions as `nvd.accepted_rows`
+    gives them. Only buckets that hold CVEs of these feeds are read and written. A feed
+    that was judged in an earlier run counts as judged now: where it no longer gives the
+    stored version of a CVE, the next best one is looked up in the versions of all runs.
+    Repeating a run changes nothing.
+    """
+    schema = record_schema(store.spark)
+    rows = rows.select(*schema.names)
+    judged = judged.select("feed", "accepted", F.lit(run).cast("bigint").alias("run"))
+    names = judged.select("feed")
+    earlier = store.read(FEEDS, FEED_SCHEMA).filter(F.col("run") < run)
+    earlier = earlier.groupBy("feed").agg(F.max("run").alias("run"), F.max_by("accepted", "run").alias("accepted")).filter("accepted")
+    again = [str(row.run) for row in earlier.join(names, "feed", "left_semi").select("run").distinct().collect()]
+    versions_schema = StructType([*schema.fields, StructField("run", LongType())])
+    replaced = store.read(VERSIONS, versions_schema, again).join(names, "feed", "left_semi")
+    touched = [str(row[0]) for row in rows.select(bucket(buckets)).union(replaced.select(bucket(buckets))).distinct().collect()]
+
+    stored = store.read(RECORDS, schema, touched)
+    merged = stored.join(names, "feed", "left_anti").unionByName(rows)
+    if again:
+        version = F.struct("last_modified", "batch_landed_at")
+        now = rows.select("cve_id", "feed", version.alias("now"))
+        lost = stored.join(names, "feed", "left_semi").select("cve_id", "feed", version.alias("before")).join(now, ["cve_id", "feed"], "left")
+        lost = lost.filter(F.col("now").isNull() | (F.col("now") < F.col("before"))).select("cve_id")
+        if not lost.isEmpty():
+            others = store.read(VERSIONS, versions_schema).join(earlier.join(names, "feed", "left_anti"), ["feed", "run"], "left_semi")
+            merged = merged.unionByName(others.join(lost, "cve_id", "left_semi").drop("run"))
+    return {
+        RECORDS: Change(nvd.merge_batches(merged), bucket(buckets), gone=touched),
+        VERSIONS: Change(rows.withColumn("run", F.lit(run).cast("bigint")), F.col("run")),
+        FEEDS: Change(judged, F.col("run")),
+    }
+
+
 def keep_scores_up(
     store: PartStore, accepted: DataFrame, since: dt.date, until: dt.date, keep_days: int, stored_from: dt.date | None = None
 ) -> DataFrame:

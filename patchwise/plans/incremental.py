@@ -1,28 +1,32 @@
 """A lasting ingest store: each run applies only what has landed since the run before.
 
 What is judged as a whole is a unit: a record batch (feed), a score load (day and
-load time) or a catalog version. A run takes the units that no earlier run judged,
-writes the rows of the accepted ones into a folder of its own, and names all its
-units in the unit log as its last step. Rows count only through that log, so a run
-that fails halfway changes nothing, and any later session finds the same state.
+load time) or a catalog version. A run takes the units that no earlier run judged and
+works out which parts of the stored tables they change: hash buckets of records, days
+of scores, the catalog. One commit switches to the new parts and names the run's units,
+so a run that fails halfway changes nothing, and any later session finds the same state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.times import ntz
-from patchwise.operators import epss, kev, nvd
+from patchwise.operators import epss, kev, nvd, upkeep
+from patchwise.partstore import Change, PartStore
 from patchwise.session import write_table
 
 UNITS = (
     "source string, unit string, landed_at timestamp_ntz, run int, accepted boolean, cve_count bigint, "
-    "covered_until timestamp_ntz, folder string"
+    "covered_until timestamp_ntz"
+)
+CATALOG = (
+    "cve_id string, vendor_project string, product string, vulnerability_name string, date_added date, "
+    "short_description string, required_action string, due_date date, known_ransomware_use string, notes string, "
+    "cwes array<string>, catalog_version string, loaded_at timestamp_ntz"
 )
 
 
@@ -30,26 +34,21 @@ class IngestStore:
     """Stored records, scores and catalog under `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, epss_min_rows: int = 1, kev_min_ratio: float = 0.95):
-        self.spark, self.folder = spark, folder.rstrip("/")
+        self.store = PartStore(spark, folder)
         self.epss_min_rows, self.kev_min_ratio = epss_min_rows, kev_min_ratio
 
     def units(self) -> DataFrame:
         """Every unit judged so far. Accepted ones are the load log; covered_until is the records' sync mark."""
-        try:
-            return self.spark.read.schema(UNITS).parquet(f"{self.folder}/units")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], UNITS)
+        return self.store.read("units", UNITS)
 
     def apply(self, records: DataFrame, scores: DataFrame, entries: DataFrame, before: dt.datetime | None = None) -> int:
         """Judge what is new in the landed tables (of what landed before a time, if given); returns the number of units."""
-        run = (self.units().agg(F.max("run")).first()[0] or 0) + 1
-        folder = f"{self.folder}/run-{run:06d}-{uuid.uuid4().hex[:8]}"
+        run = max(map(int, self.store.parts("units")), default=0) + 1
+        changes: dict[str, Change] = {}
         judged = None
         for source, judge, landed in (("nvd", self._records, records), ("epss", self._scores, scores), ("kev", self._catalogs, entries)):
-            rows, units = judge(landed, before)
-            rows.write.parquet(f"{folder}/{source}")
+            changed, units = judge(landed, before, run)
+            changes |= changed
             units = units.select(
                 F.lit(source).alias("source"),
                 "unit",
@@ -58,14 +57,12 @@ class IngestStore:
                 "accepted",
                 "cve_count",
                 F.expr("covered_until") if source == "nvd" else F.lit(None).cast("timestamp_ntz").alias("covered_until"),
-                F.lit(folder).alias("folder"),
             )
             judged = units if judged is None else judged.unionByName(units)
         judged = write_table(judged, "judged-units")
         found = judged.count()
         if found:
-            # One file (a row per landed unit), so that the run counts as a whole or not at all.
-            judged.coalesce(1).write.mode("append").parquet(f"{self.folder}/units")
+            self.store.commit(changes | {"units": Change(judged, F.col("run"))})
         return found
 
     def _new(self, source: str, units: DataFrame, before: dt.datetime | None) -> DataFrame:
@@ -73,7 +70,7 @@ class IngestStore:
         in_time = units if before is None else units.filter(F.col("landed_at") < ntz(before))
         return write_table(in_time.join(judged, ["unit", "landed_at"], "left_anti"), f"new-{source}-units")
 
-    def _records(self, records: DataFrame, before: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    def _records(self, records: DataFrame, before: dt.datetime | None, run: int) -> tuple[dict[str, Change], DataFrame]:
         feeds = records.groupBy(F.col("feed").alias("unit")).agg(
             F.max("landed_at").alias("landed_at"), F.min("landed_at").alias("batch_landed_at")
         )
@@ -84,10 +81,12 @@ class IngestStore:
         facts = batches.groupBy(F.col("feed").alias("unit")).agg(
             F.count("cve_id").alias("cve_count"), F.max("last_modified").alias("covered_until")
         )
-        good = verdicts.filter("accepted").select(F.col("unit").alias("feed"))
-        return batches.join(good, "feed", "left_semi"), new.join(verdicts, "unit").join(facts, "unit")
+        judged = write_table(verdicts.withColumnRenamed("unit", "feed"), "new-record-verdicts")
+        accepted = batches.join(judged.filter("accepted"), "feed", "left_semi")
+        units = new.join(judged.withColumnRenamed("feed", "unit"), "unit").join(facts, "unit")
+        return upkeep.merge_feeds(self.store, run, judged, accepted), units
 
-    def _scores(self, scores: DataFrame, before: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    def _scores(self, scores: DataFrame, before: dt.datetime | None, run: int) -> tuple[dict[str, Change], DataFrame]:
         day = F.col("score_date").cast("string")
         loads = scores.select(day.alias("unit"), F.col("loaded_at").alias("landed_at")).distinct()
         new = self._new("epss", loads, before).select(F.col("unit").cast("date").alias("score_date"), F.col("landed_at").alias("loaded_at"))
@@ -99,9 +98,12 @@ class IngestStore:
             (~F.col("refused")).alias("accepted"),
             (F.col("row_count") - F.col("duplicates")).alias("cve_count"),
         )
-        return epss.chosen_rows(rows, verdicts), units
+        stored = self.units().filter("source = 'epss' and accepted").groupBy(F.col("unit").cast("date").alias("score_date"))
+        later = verdicts.join(stored.agg(F.max("landed_at").alias("stored_at")), "score_date", "left")
+        later = later.filter(F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at")))
+        return {upkeep.SCORES: Change(epss.chosen_rows(rows, later), F.col("score_date"))}, units
 
-    def _catalogs(self, entries: DataFrame, before: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    def _catalogs(self, entries: DataFrame, before: dt.datetime | None, run: int) -> tuple[dict[str, Change], DataFrame]:
         versions = entries.groupBy(F.col("catalog_version").alias("unit")).agg(
             F.max("date_released").alias("landed_at"), F.count_distinct("cve_id").alias("cve_count")
         )
@@ -110,33 +112,27 @@ class IngestStore:
         last = self._last_catalog()
         stored = last and last.cve_count  # An accepted catalog names no CVE twice.
         verdicts = kev.verdicts(rows, self.kev_min_ratio, stored).select(F.col("catalog_version").alias("unit"), "accepted")
-        return kev.ingest(rows, self.kev_min_ratio, stored), new.join(verdicts, "unit")
+        units = write_table(new.join(verdicts, "unit"), "new-catalog-verdicts")
+        best = self._latest(units)
+        if best is None or last is not None and (last.landed_at, last.unit) > (best.landed_at, best.unit):
+            return {}, units
+        return {"catalog": Change(kev.ingest(rows, self.kev_min_ratio, stored), F.lit("all"))}, units
 
-    def _last_catalog(self):
-        return self.units().filter("source = 'kev' and accepted").orderBy(F.desc("landed_at"), F.desc("unit")).first()
+    @staticmethod
+    def _latest(catalogs: DataFrame) -> Row | None:
+        return catalogs.filter("accepted").orderBy(F.desc("landed_at"), F.desc("unit")).first()
 
-    def _stored(self, source: str) -> DataFrame:
-        """Rows of all completed runs."""
-        runs = [row.folder for row in self.units().select("folder").distinct().collect()]
-        if not runs:
-            raise ValueError(f"nothing has been ingested into {self.folder}")
-        return self.spark.read.parquet(*[f"{run}/{source}" for run in sorted(runs)])
+    def _last_catalog(self) -> Row | None:
+        return self._latest(self.units().filter("source = 'kev'"))
 
     def records(self) -> DataFrame:
         """The merged records. A feed that landed again counts as it was judged last."""
-        last = self.units().filter("source = 'nvd'").groupBy(F.col("unit").alias("feed")).agg(
-            F.max("landed_at").alias("unit_landed_at"), F.max_by("accepted", "landed_at").alias("accepted")
-        )
-        rows = self._stored("nvd").join(last.filter("accepted"), ["feed", "unit_landed_at"], "left_semi")
-        return nvd.merge_batches(rows).select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)
+        return upkeep.stored_records(self.store)
 
     def scores(self) -> DataFrame:
         """Each day's rows from its latest accepted load."""
-        loads = self.units().filter("source = 'epss'")
-        verdicts = loads.select(F.col("unit").cast("date").alias("score_date"), F.col("landed_at").alias("loaded_at"), (~F.col("accepted")).alias("refused"))
-        return epss.chosen_rows(self._stored("epss"), verdicts)
+        return self.store.read(upkeep.SCORES, upkeep.SCORE_SCHEMA)
 
     def catalog(self) -> DataFrame:
         """The latest accepted catalog."""
-        last = self._last_catalog()
-        return self._stored("kev").filter(F.col("catalog_version") == F.lit(last and last.unit))
+        return self.store.read("catalog", CATALOG)

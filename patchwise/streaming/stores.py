@@ -7,20 +7,21 @@ first stages its rows, and what it touches is then judged again from all rows
 staged so far, with the same rules as the batch jobs.
 
 Progress lives in the stream's checkpoint folder. A micro-batch writes its staged
-rows and its load-log rows under its own number, so that a re-run after a failure
-replaces them, and names the valid loads last. Nothing is lost or applied twice.
+rows under its own number, so that a re-run after a failure replaces them, and commits
+the changed parts of the store together with its load-log rows. Nothing is lost or
+applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patchwise.operators import epss, nvd
+from patchwise.operators import epss, nvd, upkeep
+from patchwise.partstore import Change, PartStore
+from patchwise.session import write_table
 from patchwise.sources.tables import SCHEMAS
 
 
@@ -34,37 +35,16 @@ def _read_if_written(spark: SparkSession, path: str, schema: str | StructType) -
         return spark.createDataFrame([], schema)
 
 
-class VersionedTable:
-    """A table written as whole versions under `root`; a small log names the current one."""
+LOG_COLUMNS = "source string, version string, row_count bigint, loaded_at timestamp_ntz, covered_until timestamp_ntz"
+LOAD_LOG_SCHEMA = f"{LOG_COLUMNS}, unit string, accepted boolean, batch int"
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def current_path(self) -> str | None:
-        log = _read_if_written(self.spark, f"{self.root}/_versions", "seq bigint, version string")
-        row = log.orderBy(F.col("seq").desc()).first()
-        return f"{self.root}/{row['version']}" if row else None
+def _scores(spark: SparkSession, root: str) -> PartStore:
+    return PartStore(spark, f"{root}/scores")
 
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
 
-    def write(self, df: DataFrame, seq: int) -> None:
-        """Write a new version, then name it in the log (the switch)."""
-        version = f"v{seq:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self.spark.createDataFrame([(seq, version)], "seq bigint, version string").write.mode("append").parquet(
-            f"{self.root}/_versions"
-        )
-
-
-EPSS_STORE_SCHEMA = (
-    "score_date date, cve_id string, epss double, percentile double, model_version string, loaded_at timestamp_ntz"
-)
-LOG_COLUMNS = "source string, version string, row_count bigint, loaded_at timestamp_ntz, covered_until timestamp_ntz"
-LOAD_LOG_SCHEMA = f"{LOG_COLUMNS}, unit string, accepted boolean, batch int"
+def _records(spark: SparkSession, root: str) -> PartStore:
+    return PartStore(spark, f"{root}/records")
 
 
 def _staged(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -77,14 +57,10 @@ def _stage(batch: DataFrame, path: str, batch_id: int, key: str) -> None:
     batch.write.mode("overwrite").partitionBy(key).parquet(f"{path}/batch={batch_id}")
 
 
-def _log_loads(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Judgements of one micro-batch, refusals included, written under its number."""
-    rows.write.mode("overwrite").parquet(f"{root}/load_log/batch={batch_id}")
-
-
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per load that is accepted as last judged; later rows of a load can turn it into a refused one."""
-    log = _read_if_written(spark, f"{root}/load_log", LOAD_LOG_SCHEMA)
+    scores, records = (store.read(upkeep.LOADS, LOAD_LOG_SCHEMA) for store in (_scores(spark, root), _records(spark, root)))
+    log = scores.unionByName(records)
     last = log.groupBy("source", "unit").agg(F.max("batch").alias("batch"))
     return log.join(last, ["source", "unit", "batch"], "left_semi").filter("accepted").drop("batch", "unit", "accepted")
 
@@ -109,21 +85,16 @@ def epss_stream(
     """Apply every landed score load under `source`; return the stored scores.
 
     Each score day keeps its latest accepted load, whatever the order or grouping
-    of arrivals. A micro-batch judges only the days it touches and overwrites only
-    those; a small index (one row per day) names the load that counts.
+    of arrivals. A micro-batch judges only the days it touches and replaces only those.
     """
-    landed, store_path = f"{root}/epss_landed", f"{root}/epss_store"
-    index = VersionedTable(spark, f"{root}/epss_days", "score_date date, loaded_at timestamp_ntz")
+    landed, store = f"{root}/epss_landed", _scores(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, landed, batch_id, "score_date")
         staged = _staged(spark, landed, "epss_scores")
         days = [row.score_date for row in staged.filter(F.col("batch") == batch_id).select("score_date").distinct().collect()]
         touched = staged.filter(F.col("score_date").isin(days))
-        judged = epss.validate(touched, min_rows).persist()
-        chosen = judged.filter("not refused").groupBy("score_date").agg(F.max("loaded_at").alias("loaded_at"))
-        fresh = touched.join(chosen, ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("score_date").parquet(store_path)
+        judged = write_table(epss.validate(touched, min_rows), "judged-loads")
         loads = judged.select(
             F.lit("epss").alias("source"),
             F.col("score_date").cast("string").alias("version"),
@@ -132,15 +103,14 @@ def epss_stream(
             F.lit(None).cast("timestamp_ntz").alias("covered_until"),
             F.concat_ws(" ", "score_date", "loaded_at").alias("unit"),
             (~F.col("refused")).alias("accepted"),
+            F.lit(batch_id).alias("batch"),
         )
-        _log_loads(loads, root, batch_id)
-        index.write(index.read().filter(~F.col("score_date").isin(days)).unionByName(chosen), batch_id)
-        judged.unpersist()
+        # A day whose only load turned out to be bad is gone.
+        scores = Change(epss.chosen_rows(touched, judged), F.col("score_date"), gone=map(str, days))
+        store.commit({upkeep.SCORES: scores, upkeep.LOADS: Change(loads, F.col("batch"))})
 
     _run(spark, "epss_scores", source, file_filter, files_per_trigger, f"{root}/_checkpoints/epss", apply)
-    # A day whose only load turned out to be bad has files but no index row.
-    stored = _read_if_written(spark, store_path, EPSS_STORE_SCHEMA)
-    return stored.join(index.read(), ["score_date", "loaded_at"], "left_semi").select(*epss.STORED)
+    return store.read(upkeep.SCORES, upkeep.SCORE_SCHEMA)
 
 
 def nvd_stream(
@@ -150,38 +120,37 @@ def nvd_stream(
     files_per_trigger: int = 1,
     file_filter: str | None = None,
 ) -> DataFrame:
-    """Stage every landed record under `source`; return the merged store.
+    """Apply every landed record under `source`; return the merged store.
 
-    Later files can complete a feed or turn it into a refused one, so feeds are
-    deduplicated, validated and merged from all their staged rows. Delivering a
-    feed again changes nothing: repeats within a feed count once.
+    Later files can complete a feed or turn it into a refused one, so the feeds that a
+    micro-batch touches are judged from all their staged rows. Then only the buckets of
+    the record store that hold their CVEs are merged. Delivering a feed again changes
+    nothing: repeats within a feed count once.
     """
-    landed = f"{root}/nvd_landed"
+    landed, store = f"{root}/nvd_landed", _records(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, landed, batch_id, "feed")
         staged = _staged(spark, landed, "nvd_records")
         touched = staged.filter(F.col("batch") == batch_id).select("feed").distinct()
         accepted = nvd.accepted_rows(nvd.prepare_records(staged.join(touched, "feed", "left_semi").drop("batch")))
-        loads = accepted.groupBy("feed").agg(
+        accepted = write_table(accepted, "accepted-records")
+        facts = accepted.groupBy("feed").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("last_modified").alias("covered_until"), F.max("batch_landed_at").alias("loaded_at")
         )
-        loads = touched.join(loads, "feed", "left")
-        _log_loads(
-            loads.select(
-                F.lit("nvd").alias("source"),
-                F.col("feed").alias("version"),
-                "row_count",
-                "loaded_at",
-                "covered_until",
-                F.col("feed").alias("unit"),
-                F.col("row_count").isNotNull().alias("accepted"),
-            ),
-            root,
-            batch_id,
+        judged = touched.join(facts, "feed", "left").withColumn("accepted", F.col("row_count").isNotNull())
+        judged = write_table(judged, "judged-feeds")
+        loads = judged.select(
+            F.lit("nvd").alias("source"),
+            F.col("feed").alias("version"),
+            "row_count",
+            "loaded_at",
+            "covered_until",
+            F.col("feed").alias("unit"),
+            "accepted",
+            F.lit(batch_id).alias("batch"),
         )
+        store.commit(upkeep.merge_feeds(store, batch_id, judged, accepted) | {upkeep.LOADS: Change(loads, F.col("batch"))})
 
     _run(spark, "nvd_records", source, file_filter, files_per_trigger, f"{root}/_checkpoints/nvd", apply)
-    staged = _staged(spark, landed, "nvd_records").drop("batch")
-    merged = nvd.merge_batches(nvd.accepted_rows(nvd.prepare_records(staged)))
-    return merged.select(*nvd.STORE_COLUMNS, *nvd.NESTED_COLUMNS)
+    return upkeep.stored_records(store)
