@@ -243,19 +243,44 @@ def installed_pairs(packages: DataFrame) -> DataFrame:
     return pairs.withColumn("vkey", version_key(F.col("version")))
 
 
+def placed_versions(pairs: DataFrame) -> DataFrame:
+    """(package, version, place): the valid installed versions of each package, numbered from 0 in version order."""
+    place = F.row_number().over(Window.partitionBy("package").orderBy("vkey", "version")) - 1
+    return pairs.filter(F.col("vkey").isNotNull()).select("package", "version", place.alias("place"))
+
+
+def placed_events(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """The events with `at`, the place of the first installed version that they apply to.
+
+    One sweep over a package's versions and events in sorted order counts the versions
+    before each event, so versions and events are never compared pair by pair.
+    """
+    installed = pairs.filter(F.col("vkey").isNotNull()).select("package", F.col("vkey").alias("key"), F.lit(1).alias("side"))
+    # What is fixed or introduced at a version applies to it; what was last affected applies to those after it.
+    side = F.when(F.col("kind") == "last_affected", 2).otherwise(0)
+    marks = events.join(installed.select("package"), "package", "left_semi").withColumn("side", side)
+    swept = marks.unionByName(installed, allowMissingColumns=True)
+    before = F.count_if(F.col("side") == 1).over(Window.partitionBy("package").orderBy("key", "side"))
+    return swept.withColumn("at", F.when(F.col("any"), 0).otherwise(before)).filter("side <> 1").drop("side")
+
+
+def versions_between(spans: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows of `spans` once for each installed version of the package from place `at` to before `end`."""
+    places = spans.filter("at < end").withColumn("place", F.explode(F.sequence("at", F.col("end") - 1)))
+    return places.drop("at", "end").join(versions, ["package", "place"]).drop("place")
+
+
 def fixed_in(pairs: DataFrame, cache: DataFrame) -> DataFrame:
     """Per installed (package, version) and advisory of the package: the lowest valid
     fixed version strictly above it, in normal form."""
     entries = pypi_entries(cache)
-    links = pairs.join(entries.select("package", "osv_id").distinct(), "package")
-    fixes = range_events(entries).filter(F.col("kind") == "fixed").select(
-        "osv_id", "package", F.col("key").alias("fkey"), normal_version(F.col("value")).alias("fixed")
-    )
-    joined = links.join(fixes, ["package", "osv_id"], "left")
-    above = F.col("vkey").isNotNull() & (F.col("fkey") > F.col("vkey"))
-    return joined.groupBy("package", "version", "osv_id").agg(
-        F.min(F.when(above, F.struct("fkey", "fixed")))["fixed"].alias("fixed_in")
-    )
+    links = pairs.select("package", "version").join(entries.select("package", "osv_id").distinct(), "package")
+    fixes = placed_events(pairs, range_events(entries).filter(F.col("kind") == "fixed"))
+    fixes = fixes.select("osv_id", "package", "key", normal_version(F.col("value")).alias("fixed_in"), F.col("at").alias("end"))
+    # A fix serves the versions below it that no lower fix serves.
+    lower = F.lag("end", 1, 0).over(Window.partitionBy("package", "osv_id").orderBy("key", "fixed_in"))
+    served = versions_between(fixes.withColumn("at", lower).drop("key"), placed_versions(pairs))
+    return links.join(served, ["package", "version", "osv_id"], "left")
 
 
 def _kind_rank(kind: Column) -> Column:
@@ -272,18 +297,15 @@ def matches(pairs: DataFrame, cache: DataFrame) -> DataFrame:
         .join(pairs.select("package", "version"), ["package", "version"])
         .select("package", "version", "osv_id")
     )
-    events = range_events(entries)
-    joined = pairs.filter(F.col("vkey").isNotNull()).join(events, "package")
-    applies = (
-        F.when(F.col("kind") == "introduced", F.col("any") | (F.col("key") <= F.col("vkey")))
-        .when(F.col("kind") == "fixed", F.col("key") <= F.col("vkey"))
-        .when(F.col("kind") == "last_affected", F.col("key") < F.col("vkey"))
-    )
-    order = F.struct(
-        (~F.col("any")).alias("not_any"), F.col("key").alias("key"), _kind_rank(F.col("kind")).alias("rank"), F.col("kind").alias("kind")
-    )
-    last = joined.filter(applies).groupBy("package", "version", "osv_id", "range_id").agg(F.max(order).alias("_last"))
-    by_range = last.filter(F.col("_last.kind") == "introduced").select("package", "version", "osv_id")
+    events = placed_events(pairs, range_events(entries))
+    in_range = Window.partitionBy("package", "osv_id", "range_id").orderBy(F.col("any").desc(), "key", _kind_rank(F.col("kind")))
+    # An introduction holds until the first version that a later event applies to, else for all versions.
+    later = F.min("at").over(in_range.rowsBetween(1, Window.unboundedFollowing))
+    versions = placed_versions(pairs)
+    totals = versions.groupBy("package").agg(F.count("*").alias("total"))
+    spans = events.withColumn("later", later).filter("kind = 'introduced'").join(totals, "package")
+    spans = spans.select("package", "osv_id", "at", F.coalesce("later", "total").alias("end"))
+    by_range = versions_between(spans, versions).select("package", "version", "osv_id")
     return listed.unionByName(by_range).distinct()
 
 

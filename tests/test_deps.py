@@ -67,6 +67,32 @@ def test_ranges_and_listed_versions_decide_matches(spark):
     }
 
 
+def test_events_at_one_version_and_reopened_ranges(spark):
+    adv = table(
+        spark,
+        "osv_advisories",
+        [
+            # Fixed in 2.0 and last affected at 2.0: the fix counts. Reintroduced at 3.0 for good.
+            advisory("GHSA-d", [], "pkg", [ev("1.0"), ev(last_affected="2.0"), ev(fixed="2.0"), ev("3.0")]),
+            advisory("GHSA-e", [], "pkg", [ev("1"), ev(last_affected="1.0.0")]),
+        ],
+    )
+    pairs = pairs_of(spark, "pkg", ["0.9", "1.0", "1.0.0", "1.9", "2", "2.5", "3.0", "4.0", "odd one"])
+    got = {(r["version"], r["osv_id"]) for r in deps.matches(pairs, deps.refresh(adv)).collect()}
+    assert got == {(v, "GHSA-d") for v in ("1.0", "1.0.0", "1.9", "3.0", "4.0")} | {("1.0", "GHSA-e"), ("1.0.0", "GHSA-e")}
+
+
+def test_many_versions_meet_many_events_in_one_sweep(spark):
+    # 10,000 versions and 10,000 events of one package: compared pair by pair, these would be 100 million rows.
+    n = 5000
+    events = [e for i in range(n) for e in (ev(f"{i}.1"), ev(fixed=f"{i}.2"))]
+    pairs = pairs_of(spark, "pkg", [f"{i}.{j}" for i in range(n) for j in (1, 2)])
+    cache = deps.refresh(table(spark, "osv_advisories", [advisory("GHSA-w", [], "pkg", events)]))
+    assert {r.version for r in deps.matches(pairs, cache).collect()} == {f"{i}.1" for i in range(n)}
+    got = {r.version: r.fixed_in for r in deps.fixed_in(pairs, cache).collect()}
+    assert got == {f"{i}.{j}": f"{i}.2" if j == 1 else f"{i + 1}.2" if i + 1 < n else None for i in range(n) for j in (1, 2)}
+
+
 def test_two_advisories_of_one_cve_form_one_flaw(spark):
     adv = table(
         spark,
