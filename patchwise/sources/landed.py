@@ -3,15 +3,11 @@
 * Catalog documents: one JSON document per catalog version.
 * Record feeds and API pages: one JSON document per feed, records under
   ``vulnerabilities[].cve``; ``metrics`` is declared as text, so Spark keeps
-  the raw JSON of that open-keyed object.
+  the raw JSON of that open-keyed object. A document is split where its records
+  start, so many tasks read a large one and none holds it as a whole.
 * Score files: gzip CSV in three historical layouts, laid out as
-  ``<root>/day=<requested day>/load=<load stamp>/<file>.csv.gz``. Gzip is not
-  splittable, so each file is one task anyway; it is read whole and split
-  into lines in the JVM.
+  ``<root>/day=<requested day>/load=<load stamp>/<file>.csv.gz``, read line by line.
 * Advisories: JSON documents, one per line.
-
-A multi-line JSON document is read by one task, so the parsed rows are
-repartitioned before further work and should be landed as Parquet once.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwise.functions.nested import first_english, vulnerable_cpes
+from patchwise.session import write_table
 
 KEV_DOCUMENT = (
     "title string, catalogVersion string, dateReleased string, count bigint, "
@@ -28,17 +25,19 @@ KEV_DOCUMENT = (
     "dueDate: string, knownRansomwareCampaignUse: string, notes: string, cwes: array<string>>>"
 )
 
-NVD_DOCUMENT = (
-    "resultsPerPage bigint, startIndex bigint, totalResults bigint, format string, version string, "
-    "vulnerabilities array<struct<cve: struct<id: string, sourceIdentifier: string, published: string, "
+NVD_RECORD = (
+    "cve struct<id: string, sourceIdentifier: string, published: string, "
     "lastModified: string, vulnStatus: string, "
     "cveTags: array<struct<sourceIdentifier: string, tags: array<string>>>, "
     "descriptions: array<struct<lang: string, value: string>>, "
     "metrics: string, "
     "weaknesses: array<struct<source: string, type: string, description: array<struct<lang: string, value: string>>>>, "
     "configurations: array<struct<nodes: array<struct<cpeMatch: array<struct<vulnerable: boolean, criteria: string>>>>>>, "
-    "references: array<struct<url: string, source: string, tags: array<string>>>>>>"
+    "references: array<struct<url: string, source: string, tags: array<string>>>>"
 )
+NVD_DOCUMENT = f"resultsPerPage bigint, startIndex bigint, totalResults bigint, vulnerabilities array<struct<{NVD_RECORD}>>"
+#: How a record starts in a compact document. No text value can hold this, since its quotes would be escaped.
+RECORD_START = '{"cve":'
 
 OSV_DOCUMENT = (
     "id string, modified string, aliases array<string>, summary string, "
@@ -84,18 +83,40 @@ def read_kev_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _nvd_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """(path, feed, v, expected): one row per record, and one without record for the head of each document."""
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_extract(file, r"/feed=([^/]+)/[^/]*\z", 1)
+    stem = F.regexp_extract(F.col("_metadata.file_name"), r"\A(.*?)(\.json)?(\.gz)?\z", 1)
+    pieces = spark.read.option("lineSep", RECORD_START).text(path)
+    pieces = pieces.select(file.alias("path"), F.when(folder != "", F.url_decode(folder)).otherwise(stem).alias("feed"), "value")
+    strict = {"mode": "FAILFAST"}
+    # A piece that names the record list is a head that ends where the first record starts, or else a whole document.
+    heads = F.contains("value", F.lit('"vulnerabilities"'))
+    records = pieces.filter(~heads).select(
+        "path", "feed", F.from_json(F.concat(F.lit(RECORD_START), "value"), NVD_RECORD, strict)["cve"].alias("v"), F.lit(None).cast("bigint").alias("expected")
+    )
+    text = F.when(F.col("value").rlike(r"\[\s*\z"), F.concat("value", F.lit("]}"))).otherwise(F.col("value"))
+    documents = pieces.filter(heads).select("path", "feed", F.from_json(text, NVD_DOCUMENT, strict).alias("d"))
+    expected = F.least("d.resultsPerPage", F.col("d.totalResults") - F.col("d.startIndex"))
+    entries = F.concat(F.array(F.lit(None)), F.col("d.vulnerabilities.cve"))
+    spread = documents.select("path", "feed", expected.alias("expected"), F.posexplode(entries).alias("pos", "v"))
+    return records.unionByName(spread.select("path", "feed", "v", F.when(F.col("pos") == 0, F.coalesce("expected", F.lit(0))).alias("expected")))
+
+
 def read_nvd_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record, repeats kept.
+    """One row per record, repeats kept; the parsed rows are landed as columnar files first.
 
     The feed is the file name without extension, or the ``feed=`` folder for
-    files written by Spark's partitioned writer. A document that cannot be read or
-    has no record list fails the read.
+    files written by Spark's partitioned writer. A document that cannot be read, has
+    no record list or fewer records than its head promises fails the read.
     """
-    docs = spark.read.schema(NVD_DOCUMENT).option("multiLine", True).option("mode", "FAILFAST").json(path)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/feed=([^/]+)/[^/]*\z", 1)
-    stem = F.regexp_extract(F.col("_metadata.file_name"), r"\A(.*?)(\.json)?(\.gz)?\z", 1)
-    feed = F.when(folder != "", F.url_decode(folder)).otherwise(stem)
-    recs = docs.select(feed.alias("feed"), F.explode(_or_fail(F.col("vulnerabilities").isNotNull(), "vulnerabilities")).alias("v")).select("feed", "v.cve.*")
+    landed = write_table(_nvd_pieces(spark, path), "landed-records")
+    found = landed.groupBy("path").agg(F.count_if(F.col("expected").isNull()).alias("records"), F.sum("expected").alias("expected"))
+    damaged = found.filter("expected is null or records < expected").first()
+    if damaged:
+        raise ValueError(f"damaged document: {damaged.path} holds {damaged.records} records of {damaged.expected}")
+    recs = landed.filter("expected is null").select("feed", "v.*")
     configurations = F.transform(
         F.col("configurations"),
         lambda c: F.struct(
@@ -132,15 +153,12 @@ def nvd_scan_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _epss_files(spark: SparkSession, root: str) -> DataFrame:
-    raw = spark.read.text(f"{root.rstrip('/')}/day=*/load=*/*", wholetext=True)
-    path = F.col("_metadata.file_path")
-    return raw.select(
-        path.alias("path"),
-        F.regexp_extract(path, r"/load=([^/]+)/", 1).alias("load"),
-        F.try_to_date(F.regexp_extract(path, r"/day=([0-9-]+)/", 1)).alias("requested_day"),
-        F.split(F.regexp_replace("value", r"\r\n", "\n"), "\n").alias("lines"),
-    )
+def _score_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every score file, with its number in the read and whether it can stand above the data."""
+    lines = spark.read.text(f"{root.rstrip('/')}/day=*/load=*/*")
+    head = F.col("value").startswith("#") | F.col("value").isin(*EPSS_COLUMN_LINES)
+    start = F.col("_metadata.file_block_start") == 0
+    return lines.select(F.col("_metadata.file_path").alias("path"), "value", head.alias("head"), start.alias("start"), F.monotonically_increasing_id().alias("line"))
 
 
 def epss_file_meta(spark: SparkSession, root: str) -> DataFrame:
@@ -148,11 +166,16 @@ def epss_file_meta(spark: SparkSession, root: str) -> DataFrame:
 
     The header line is ``#k:v,k:v`` with pairs split at the first colon. The day
     is the header's, else the requested day; a conflict, a missing day or an
-    unknown column line fails the read.
+    unknown column line fails the read, as does a file without lines.
     """
-    files = _epss_files(spark, root)
-    first = F.try_element_at(F.col("lines"), F.lit(1))
-    has_header = first.startswith("#")
+    # The file list tells of empty files too; no content is read for it.
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/day=*/load=*/*").select(F.col("_metadata.file_path").alias("path"))
+    heads = _score_lines(spark, root).groupBy("path").agg(
+        F.min(F.when(F.col("start"), F.col("line"))).alias("top"),
+        F.array_sort(F.collect_list(F.when(F.col("head"), F.struct("line", "value")))).alias("heads"),
+    )
+    first = F.try_element_at("heads", F.lit(1))["value"]
+    has_header = F.coalesce(first.startswith("#"), F.lit(False))
     pairs = F.transform(
         F.split(F.substr(first, F.lit(2)), ","),
         lambda kv: F.struct(
@@ -160,22 +183,24 @@ def epss_file_meta(spark: SparkSession, root: str) -> DataFrame:
             F.when(F.instr(kv, ":") > 0, F.substr(kv, F.instr(kv, ":") + 1)).alias("v"),
         ),
     )
-    staged = files.select(
+    # The header, if any, and the column line stand at the top, and nothing like them below.
+    depth = F.when(has_header, 2).otherwise(1)
+    last = F.try_element_at("heads", depth)
+    placed = (F.size("heads") == depth) & (last["line"] == F.col("top") + depth - 1)
+    staged = files.join(heads, "path", "left").select(
         "path",
-        "load",
-        "requested_day",
-        "lines",
+        F.regexp_extract("path", r"/load=([^/]+)/", 1).alias("load"),
+        F.try_to_date(F.regexp_extract("path", r"/day=([0-9-]+)/", 1)).alias("requested_day"),
         F.when(has_header, pairs).alias("_pairs"),
         has_header.alias("_has_header"),
+        F.when(placed, last["value"]).alias("columns"),
     )
 
     def meta_value(key: str):
         return F.try_element_at(F.filter("_pairs", lambda p: p["k"] == key), F.lit(1))["v"]
 
     header_day = F.try_to_date(F.substring(meta_value("score_date"), 1, 10))
-    columns = F.when(F.col("_has_header"), F.try_element_at("lines", F.lit(2))).otherwise(
-        F.try_element_at("lines", F.lit(1))
-    )
+    columns = F.col("columns")
     day = F.coalesce(header_day, F.col("requested_day"))
     checked = (
         F.when(columns.isNull() | ~columns.isin(*EPSS_COLUMN_LINES), F.raise_error(F.concat(F.lit("unknown columns in "), F.col("path"))))
@@ -190,12 +215,10 @@ def epss_file_meta(spark: SparkSession, root: str) -> DataFrame:
     return staged.select(
         "path",
         "load",
-        "lines",
-        F.col("_has_header").alias("has_header"),
         checked.cast("date").alias("score_date"),
         F.when(F.col("_has_header"), meta_value("model_version")).alias("model_version"),
         layout.alias("layout"),
-        columns.alias("columns"),
+        "columns",
     )
 
 
@@ -205,17 +228,9 @@ def read_epss_files(spark: SparkSession, root: str) -> DataFrame:
     An absent percentile column or an empty field gives NULL; a non-empty
     score that is not a number fails the read.
     """
-    meta = epss_file_meta(spark, root)
-    start = F.when(F.col("has_header"), 3).otherwise(2)
-    lines = meta.select(
-        "path",
-        "load",
-        "score_date",
-        "model_version",
-        "columns",
-        start.alias("_start"),
-        F.posexplode("lines").alias("_pos", "_line"),
-    ).filter((F.col("_pos") + 1 >= F.col("_start")) & (F.col("_line") != ""))
+    lines = _score_lines(spark, root).filter("not head and value <> ''").select("path", F.col("value").alias("_line"))
+    # One row per file, of which a day brings one or two.
+    lines = lines.join(F.broadcast(epss_file_meta(spark, root)), "path")
     parts = F.split(F.col("_line"), ",", -1)
     staged = lines.select(
         "path", "load", "score_date", "model_version", "columns", "_line",

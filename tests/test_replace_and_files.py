@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import json
 import os
 import tempfile
 
@@ -81,9 +82,44 @@ def test_three_layouts_read_into_one_schema(spark):
         "cve,score\nCVE-2021-0001,0.5\n",
         "#model_version:v3,score_date:2024-02-01T00:00:00Z\ncve,epss\nCVE-2021-0001,0.5\n",
         "cve,epss\nCVE-2021-0001,high\n",
+        "CVE-2021-0001,0.5\ncve,epss\n",
+        "cve,epss\nCVE-2021-0001,0.5\ncve,epss\n",
+        "",
     ],
 )
 def test_bad_files_fail_the_read(spark, text):
     root = _landing({"day=2024-01-01/load=x/f.csv.gz": text})
     with pytest.raises(Exception):
         landed.read_epss_files(spark, root).collect()
+
+
+def _feed(n: int, promised: int | None = None, indent: int | None = None) -> str:
+    """A made-up record document, compact unless indented."""
+    text = 'says {"cve": and "vulnerabilities":[ in its text'
+    records = [{"cve": {"id": f"CVE-2024-{1000 + i}", "descriptions": [{"lang": "en", "value": f"{i} {text} " + "x" * 500}], "metrics": {"a": [i]}}} for i in range(n)]
+    total = n if promised is None else promised
+    body = {"resultsPerPage": total, "startIndex": 0, "totalResults": total, "vulnerabilities": records}
+    return json.dumps(body, indent=indent, separators=None if indent else (",", ":"))
+
+
+def test_one_record_document_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "big.json").write_text(_feed(400))
+    (tmp_path / "indented.json").write_text(_feed(3, indent=2))
+    (tmp_path / "empty.json").write_text(_feed(0))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        tasks = landed._nvd_pieces(spark, str(tmp_path)).filter("feed = 'big'").select(F.spark_partition_id()).distinct().count()
+        rows = landed.nvd_scan_rows(landed.read_nvd_documents(spark, str(tmp_path))).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks > 3
+    assert sorted((r.feed, r.cve_id) for r in rows) == sorted([("big", f"CVE-2024-{1000 + i}") for i in range(400)] + [("indented", f"CVE-2024-{1000 + i}") for i in range(3)])
+    assert all(r.description_en.startswith(f"{int(r.cve_id[9:]) - 1000} says") and json.loads(r.metrics) == {"a": [int(r.cve_id[9:]) - 1000]} for r in rows)
+
+
+@pytest.mark.parametrize("text", [_feed(5)[:-40], _feed(5, promised=6), '{"message":"try again later"}', _feed(5).replace('"vulnerabilities"', '"records"')])
+def test_damaged_record_documents_fail_the_read(spark, tmp_path, text):
+    (tmp_path / "feed.json").write_text(text)
+    with pytest.raises(Exception):
+        landed.read_nvd_documents(spark, str(tmp_path)).collect()
