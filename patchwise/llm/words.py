@@ -7,8 +7,14 @@ depends on its bytes alone: every task gives equal words equal names.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
+#: Longer words (in bytes) are named by a cryptographic hash. The sums that name all others
+#: are taken modulo 2**64, where regular patterns of many hundred bytes can meet.
+LONG_WORD = 128
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -63,7 +69,12 @@ def word_names(data: bytes, lane: int = 0, lower: bool = False, bounds=None) ->
     base = _BYTE_BASE[lane]
     values = _BYTE_VALUES[lane][_LOWER[raw] if lower else raw] * powers(base, len(raw))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
-    return mix((total[ends] - total[starts]) * powers(inverse(base), len(raw))[starts])
+    names = mix((total[ends] - total[starts]) * powers(inverse(base), len(raw))[starts])
+    for at in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[at] : ends[at]]
+        digest = blake2b(word.lower() if lower else word, digest_size=8, salt=bytes([lane]))
+        names[at] = int.from_bytes(digest.digest(), "little")
+    return names
 
 
 def window_names(names: np.ndarray, width: int, lane: int = 0) -> np.ndarray:
