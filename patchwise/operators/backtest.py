@@ -13,6 +13,7 @@ candidates are neither sorted nor shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -178,8 +179,8 @@ def _not_after(strategy: str, halvings: int) -> Column:
     )
 
 
-def ranks(cands: DataFrame, most_counted: int = MOST_COUNTED) -> DataFrame:
-    """Where each exploited candidate stands among all candidates of its date, in six orders.
+def ranks(cands: DataFrame, most_counted: int = MOST_COUNTED, strategies: Sequence[str] = STRATEGIES) -> DataFrame:
+    """Where each exploited candidate stands among all candidates of its date, in six orders or some of them.
 
     Only exploited candidates need a rank, and that is how many others come before them. So each
     candidate is placed between the exploited ones of its date, which are few and broadcast, and
@@ -189,12 +190,12 @@ def ranks(cands: DataFrame, most_counted: int = MOST_COUNTED) -> DataFrame:
     exploited = cands.filter("exploited")
     found = exploited.count()
     if found > most_counted:
-        return sorted_ranks(cands)
-    marks = exploited.groupBy("decision_date").agg(*(F.sort_array(F.collect_list(_place(s))).alias(f"_{s}") for s in STRATEGIES))
-    placed = cands.select("decision_date", *(_place(s).alias(f"_place_{s}") for s in STRATEGIES)).join(F.broadcast(marks), "decision_date")
-    gaps = placed.select("decision_date", F.explode(F.array(*(F.struct(F.lit(s).alias("strategy"), _not_after(s, found.bit_length()).alias("gap")) for s in STRATEGIES))).alias("at"))
+        return sorted_ranks(cands).filter(F.col("strategy").isin(*strategies))
+    marks = exploited.groupBy("decision_date").agg(*(F.sort_array(F.collect_list(_place(s))).alias(f"_{s}") for s in strategies))
+    placed = cands.select("decision_date", *(_place(s).alias(f"_place_{s}") for s in strategies)).join(F.broadcast(marks), "decision_date")
+    gaps = placed.select("decision_date", F.explode(F.array(*(F.struct(F.lit(s).alias("strategy"), _not_after(s, found.bit_length()).alias("gap")) for s in strategies))).alias("at"))
     counts = gaps.groupBy("decision_date", "at.strategy", "at.gap").agg(F.count("*").alias("n"))
-    own = [marks.select("decision_date", F.lit(s).alias("strategy"), F.posexplode(f"_{s}.cve_id").alias("gap", "cve_id")) for s in STRATEGIES]
+    own = [marks.select("decision_date", F.lit(s).alias("strategy"), F.posexplode(f"_{s}.cve_id").alias("gap", "cve_id")) for s in strategies]
     rows = counts.withColumn("cve_id", F.lit(None).cast("string")).unionByName(reduce(DataFrame.unionByName, own).withColumn("n", F.lit(0)))
     order = Window.partitionBy("decision_date", "strategy")
     before = F.sum("n").over(order.orderBy("gap").rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -330,3 +331,54 @@ def reach(dates: DataFrame, kev_clean: DataFrame, wide_mart: DataFrame, stored_s
         .otherwise("rankable")
         .alias("reach"),
     )
+
+
+def duel(rank_rows: DataFrame, params: Params) -> DataFrame:
+    """Per rival strategy and budget: the exploited cases that it, the priority order, both or none would have
+    caught, and how likely so uneven a split of the undecided ones is by luck (exact two-sided sign test)."""
+    case = ["decision_date", "cve_id"]
+    own = rank_rows.filter("strategy = 'priority'").select(*case, F.col("rank").alias("own"))
+    rivals = rank_rows.filter("strategy <> 'priority'").select(*case, F.col("strategy").alias("rival"), "rank")
+    caught = rivals.join(own, case).crossJoin(F.broadcast(_budgets(rank_rows.sparkSession, params.budgets)))
+    ours, theirs = F.col("own") <= F.col("budget"), F.col("rank") <= F.col("budget")
+    counts = caught.groupBy("rival", "budget").agg(
+        F.count_if(ours & theirs).alias("both"),
+        F.count_if(ours & ~theirs).alias("only_priority"),
+        F.count_if(~ours & theirs).alias("only_rival"),
+        F.count_if(~ours & ~theirs).alias("neither"),
+    )
+    return counts.withColumn("p_value", sign_test(F.col("only_priority"), F.col("only_rival")))
+
+
+def sign_test(a: Column, b: Column) -> Column:
+    """Exact two-sided sign test of two counts.
+
+    The largest term of the binomial sum is taken as a logarithm, since it is too small for a double
+    when the counts are in the thousands; the others follow from it as ratios.
+    """
+    n, m = a + b, F.least(a, b)
+    steps = F.when(m > 0, F.sequence(F.lit(1).cast("bigint"), m)).otherwise(F.array().cast("array<bigint>"))
+    largest = F.aggregate(steps, -n * F.log(F.lit(2.0)), lambda total, i: total + F.log((n - m + i) / i))
+    # From C(n, m) down to C(n, 0), each as a share of the first.
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+
+    def lower(acc: Column, i: Column) -> Column:
+        term = acc["term"] * (m - i + 1) / (n - m + i)
+        return F.struct(term.alias("term"), (acc["sum"] + term).alias("sum"))
+
+    shares = F.aggregate(steps, start, lower)["sum"]
+    return F.least(F.lit(1.0), 2 * F.exp(largest + F.log(shares)))
+
+
+def warning_lead(cands: DataFrame, kev_clean: DataFrame, params: Params) -> DataFrame:
+    """Per catalogued CVE that was ever a candidate, and budget: when the priority order first had it within the
+    budget, how many days before its addition, and on how many of its decision dates."""
+    added = kev_clean.select("cve_id", "date_added", F.lit(True).alias("exploited"))
+    marked = cands.drop("exploited").join(added.drop("date_added"), "cve_id", "left").fillna(False, ["exploited"])
+    ranked = ranks(marked, strategies=["priority"]).join(added, "cve_id")
+    within = F.col("rank") <= F.col("budget")
+    per_cve = ranked.crossJoin(F.broadcast(_budgets(cands.sparkSession, params.headline_budgets))).groupBy("cve_id", "budget", "date_added").agg(
+        F.min(F.when(within, F.col("decision_date"))).alias("first_warning"), F.count_if(within).alias("warnings"), F.count("*").alias("dates")
+    )
+    lead = F.date_diff("date_added", "first_warning").alias("lead_days")
+    return per_cve.select("cve_id", "budget", "date_added", "first_warning", lead, "warnings", "dates")

@@ -7,10 +7,11 @@ join a table with one row per flaw.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchwise.functions import vectors as V
+from patchwise.functions.versions import version_key
 from patchwise.operators.priority import decision_tier, lookup_deadline, lookup_decision, reason_parts
 from patchwise.operators.rank import dense_rank_by
 
@@ -157,6 +158,32 @@ def summary(assets: DataFrame, packages: DataFrame, found: DataFrame) -> DataFra
     )
 
 
+def rollout(found: DataFrame, packages: DataFrame) -> DataFrame:
+    """Packages in the order in which to upgrade them everywhere, the version to go to, and the findings left after each."""
+    fixable = found.filter(F.col("fixed_in").isNotNull())
+    per_package = fixable.groupBy("package").agg(
+        F.min("priority_rank").alias("_best"),
+        F.count_distinct("asset").alias("assets"),
+        F.count("*").alias("fixes"),
+        F.count_if(F.col("ssvc_decision").isin("act", "attend")).alias("urgent"),
+    )
+    # The highest target on any system; of equal versions the smallest text.
+    targets = packages.filter("upgrade_to is not null").groupBy("package", version_key(F.col("upgrade_to")).alias("key"))
+    targets = targets.agg(F.min("upgrade_to").alias("target")).groupBy("package").agg(F.max_by("target", "key").alias("target"))
+    # One row per vulnerable package, of which there are far fewer than findings.
+    order = Window.orderBy("_best")
+    total = found.agg(F.count("*").alias("_total"))
+    return per_package.join(targets, "package", "left").crossJoin(F.broadcast(total)).select(
+        F.row_number().over(order).cast("bigint").alias("step"),
+        "package",
+        "target",
+        "assets",
+        "fixes",
+        "urgent",
+        (F.col("_total") - F.sum("fixes").over(order)).alias("remaining"),
+    )
+
+
 def alerts(found: DataFrame, assets: DataFrame, packages: DataFrame, mart: DataFrame) -> DataFrame:
     on = assets.filter(F.col("alerts")).select(F.col("name").alias("asset"))
     kev_dates = mart.select("cve_id", "kev_date_added")

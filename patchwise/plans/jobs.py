@@ -746,3 +746,21 @@ def asset_scan_log(spark, root, params: Params | None = None):
     """Packages, flaws and time of each system's last successful scan."""
     ws = _ws(spark, root, params)
     return deps.scan_log(ws.table("resolver_reports"), ws.assets, ws.latest_reports, ws.asset_packages, ws.asset_vulns)
+
+
+def strategy_duel(spark, root, params: Params | None = None):
+    """Whether the priority order's lead over each rival strategy is more than luck."""
+    ws = _ws(spark, root, params)
+    return backtest.duel(ws.backtest_ranks, ws.params)
+
+
+def warning_lead(spark, root, params: Params | None = None):
+    """How early the monthly order would have warned of each CVE that was exploited later."""
+    ws = _ws(spark, root, params)
+    return backtest.warning_lead(ws.backtest_candidates, ws.kev_clean, ws.params)
+
+
+def upgrade_rollout(spark, root, params: Params | None = None):
+    """Which package to upgrade on all systems next, to which version, and how many findings then remain."""
+    ws = _ws(spark, root, params)
+    return findings.rollout(ws.findings_wide, ws.asset_packages)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,27 @@ def test_untrusted_text_is_made_inert(spark):
     assert got[3] == "`" + "x" * 299 + "\u2026`"
 
 
+def test_ticket_text(spark):
+    # Made-up alerts: one with every field, one with hardly any.
+    schema = (
+        "alert_key string, asset string, package string, version string, vuln_id string, in_kev boolean, ssvc_decision string, "
+        "remediation_days int, fixed_in string, upgrade_to string, kev_date_added date, priority_reason string, summary string"
+    )
+    full = ("k1", "shop", "ink", "1.0", "CVE-2026-1", True, "act", 3, "1.1", "1.2", dt.date(2026, 9, 1), "exploited", "bad | `thing`")
+    bare = ("k2", "till", "nib", "2.0", "GHSA-x", False, "act", None, None, None, None, "public exploit", None)
+    got = {r.alert_key: (r.title, r.body.split("\n")) for r in findings.messages(spark.createDataFrame([full, bare], schema)).collect()}
+    assert got["k1"] == (
+        "Exploited: CVE-2026-1 in ink 1.0 (shop)",
+        ["`ink` `1.0` in **`shop`** has `CVE-2026-1`.", "", "| Decision | act, fix within 3 days |", "| Upgrade to | `ink` `1.2` |",
+         "| In KEV since | 2026-09-01 |", "| Why | `exploited` |", "| Advisory | `bad thing` |", "", "<!-- alert-key:k1 -->"],
+    )
+    assert got["k2"] == (
+        "Act now: GHSA-x in nib 2.0 (till)",
+        ["`nib` `2.0` in **`till`** has `GHSA-x`.", "", "| Decision | act, fix at the next upgrade |", "| Upgrade to | no fixed version released yet |",
+         "| In KEV since | \u2013 |", "| Why | `public exploit` |", "| Advisory | \u2013 |", "", "<!-- alert-key:k2 -->"],
+    )
+
+
 def _body(text: str, key: str) -> str:
     return f"{text}\n<!-- alert-key:{key} -->"
 

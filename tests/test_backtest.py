@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from fractions import Fraction
+from math import comb
+
+from pyspark.sql import functions as F
 
 from patchwise.operators import backtest
 
@@ -41,3 +45,13 @@ def test_ranks_worked_out_by_hand(spark):
     assert {key: got[key] for key in got if key[1] in ("epss", "priority", "timeline_first")} == {
         ("2", "epss"): 3, ("3", "epss"): 2, ("2", "priority"): 1, ("3", "priority"): 3, ("2", "timeline_first"): 1, ("3", "timeline_first"): 3,
     }
+
+
+def test_sign_test_holds_for_thousands_of_cases(spark):
+    pairs = [(0, 0), (1, 0), (3, 3), (2, 9), (40, 60), (2400, 2700), (0, 3000)]
+
+    def exact(a: int, b: int) -> float:
+        return float(min(Fraction(1), Fraction(2 * sum(comb(a + b, k) for k in range(min(a, b) + 1)), 2 ** (a + b))))
+
+    got = spark.createDataFrame(pairs, "a bigint, b bigint").select("a", "b", backtest.sign_test(F.col("a"), F.col("b")).alias("p"))
+    assert all(abs(r.p - exact(r.a, r.b)) <= 1e-9 * exact(r.a, r.b) for r in got.collect())

@@ -11,7 +11,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from packaging.version import Version
 
+from patchwise.operators import findings
 from patchwise.plans.workspace import Workspace
 from patchwise.params import Params
 from tests.conftest import data_dir
@@ -101,3 +103,36 @@ def test_findings_agree_with_python(spark, scale):
     want = {f"{f['asset']}|{f['package']}|{f['vuln_id']}" for f in rows
             if (f["in_kev"] or f["ssvc_decision"] == "act") and assets[f["asset"]]["alerts"]}
     assert alerts == want
+
+    ranked = list(enumerate(rows, 1))
+    groups: dict[tuple, list] = {}
+    for rank, f in ranked:
+        groups.setdefault((f["asset"], f["package"]), []).append((rank, f))
+
+    def soonest(some):
+        return min((f["remediation_days"] for f in some if f["remediation_days"] is not None), default=None)
+
+    upgrades = {
+        (a, p, own[0][1]["version"], packages[a, p]["upgrade_to"], len(own), sum(f["fixed_in"] is None for _, f in own), sum(f["in_kev"] for _, f in own),
+         own[0][0], own[0][1]["ssvc_decision"], own[0][1]["vuln_id"], soonest([f for _, f in own]))
+        for (a, p), own in groups.items()
+    }
+    assert {tuple(r) for r in findings.upgrades(ws.findings_wide, ws.asset_packages).collect()} == upgrades
+
+    summaries = set()
+    for a in assets:
+        has, own = [p for (asset, _), p in packages.items() if asset == a], [f for f in rows if f["asset"] == a]
+        decided = [f["ssvc_decision"] for f in own]
+        summaries.add((a, len(has), sum(p["is_direct"] for p in has), len({f["package"] for f in own}), len(own), sum(f["in_kev"] for f in own),
+                       decided.count("act"), decided.count("attend"), sum(f["fixed_in"] is None for f in own), soonest(own)))
+    assert {tuple(r) for r in findings.summary(ws.assets, ws.asset_packages, ws.findings_wide).collect()} == summaries
+
+    steps, left = [], len(rows)
+    for package in dict.fromkeys(f["package"] for f in rows if f["fixed_in"] is not None):
+        own = [f for f in rows if f["package"] == package and f["fixed_in"] is not None]
+        targets = [p["upgrade_to"] for (_, name), p in packages.items() if name == package and p["upgrade_to"] is not None]
+        best = max(map(Version, targets))
+        left -= len(own)
+        steps.append((len(steps) + 1, package, min(t for t in targets if Version(t) == best), len({f["asset"] for f in own}), len(own),
+                      sum(f["ssvc_decision"] in ("act", "attend") for f in own), left))
+    assert sorted(tuple(r) for r in findings.rollout(ws.findings_wide, ws.asset_packages).collect()) == steps
