@@ -55,3 +55,16 @@ def test_sign_test_holds_for_thousands_of_cases(spark):
 
     got = spark.createDataFrame(pairs, "a bigint, b bigint").select("a", "b", backtest.sign_test(F.col("a"), F.col("b")).alias("p"))
     assert all(abs(r.p - exact(r.a, r.b)) <= 1e-9 * exact(r.a, r.b) for r in got.collect())
+
+
+def test_slices_of_a_date_add_up(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [
+        (dt.date(2026, 1 + i % 2, 1), f"CVE-2025-{i:04d}", rng.choice((None, 0.0, 0.1, 0.5)), 5.0, rng.choice(("act", "attend", "track")), "3 days", i % 7 == 0)
+        for i in range(300)
+    ]
+    cands = spark.createDataFrame(rows, SCHEMA.replace("decimal(3,1)", "double"))
+    whole = sorted(map(tuple, backtest.ranks(cands).collect()))
+    assert len(whole) == 6 * sum(row[-1] for row in rows)
+    monkeypatch.setattr(backtest, "SLICE", 40)
+    assert sorted(map(tuple, backtest.ranks(cands).collect())) == whole
