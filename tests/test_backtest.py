@@ -10,6 +10,7 @@ from math import comb
 from pyspark.sql import functions as F
 
 from patchwise.operators import backtest
+from patchwise.params import Params
 
 SCHEMA = "decision_date date, cve_id string, epss double, cvss_score decimal(3,1), ssvc_decision string, remediation string, exploited boolean"
 
@@ -68,3 +69,13 @@ def test_slices_of_a_date_add_up(spark, monkeypatch):
     assert len(whole) == 6 * sum(row[-1] for row in rows)
     monkeypatch.setattr(backtest, "SLICE", 40)
     assert sorted(map(tuple, backtest.ranks(cands).collect())) == whole
+
+
+def test_the_first_warning_is_the_first_date_within_the_budget(spark):
+    days = [dt.date(2026, 1, 1), dt.date(2026, 2, 1)]
+    # On the first date the later exploited record stands behind another one, on the second before it.
+    rows = [(day, cve, score, 5.0, "track", "60 days", False) for day, scores in zip(days, ((0.2, 0.9), (0.8, 0.1))) for cve, score in zip(("CVE-2025-0001", "CVE-2025-0002"), scores)]
+    cands = spark.createDataFrame(rows, SCHEMA.replace("decimal(3,1)", "double"))
+    catalog = spark.createDataFrame([("CVE-2025-0001", dt.date(2026, 2, 11))], "cve_id string, date_added date")
+    got = backtest.warning_lead(cands, catalog, Params(headline_budgets=(1, 2))).collect()
+    assert sorted((r.budget, r.first_warning, r.lead_days, r.warnings, r.dates) for r in got) == [(1, days[1], 10, 1, 2), (2, days[0], 41, 2, 2)]
