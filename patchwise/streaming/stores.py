@@ -133,7 +133,8 @@ def nvd_stream(
         _stage(batch, landed, batch_id, "feed")
         staged = _staged(spark, landed, "nvd_records")
         touched = staged.filter(F.col("batch") == batch_id).select("feed").distinct()
-        accepted = nvd.accepted_rows(nvd.prepare_records(staged.join(touched, "feed", "left_semi").drop("batch")))
+        # Feeds are few, but a single one can hold a large share of the rows: they are not dealt by feed.
+        accepted = nvd.accepted_rows(nvd.prepare_records(staged.join(F.broadcast(touched), "feed", "left_semi").drop("batch")))
         accepted = write_table(accepted, "accepted-records")
         facts = accepted.groupBy("feed").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("last_modified").alias("covered_until"), F.max("batch_landed_at").alias("loaded_at")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from patchwise.operators import nvd
 from tests.builders import record, table, ts
 
@@ -98,3 +100,18 @@ def test_one_choice_per_cve_equals_two(spark):
     accepted = nvd.accepted_rows(prepared)
     assert verdicts.filter("refused").count() >= 1
     assert sorted(map(str, nvd.merge_judged(prepared, verdicts).select(accepted.columns).collect())) == sorted(map(str, nvd.merge_batches(accepted).collect()))
+
+
+def test_a_large_feed_does_not_end_in_one_task(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    plain = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        prepared = nvd.prepare_records(table(spark, "nvd_records", [record(f"CVE-2024-{i:04d}") for i in range(60)]))
+        tasks = nvd.accepted_rows(prepared).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+    assert len(tasks) > 1
+    assert sum(row["count"] for row in tasks) == 60
