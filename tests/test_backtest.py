@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patchwise.operators import backtest
 from patchwise.params import Params
+from tests.builders import table
 
 SCHEMA = "decision_date date, cve_id string, epss double, cvss_score decimal(3,1), ssvc_decision string, remediation string, exploited boolean"
 
@@ -79,3 +80,23 @@ def test_the_first_warning_is_the_first_date_within_the_budget(spark):
     catalog = spark.createDataFrame([("CVE-2025-0001", dt.date(2026, 2, 11))], "cve_id string, date_added date")
     got = backtest.warning_lead(cands, catalog, Params(headline_budgets=(1, 2))).collect()
     assert sorted((r.budget, r.first_warning, r.lead_days, r.warnings, r.dates) for r in got) == [(1, days[1], 10, 1, 2), (2, days[0], 41, 2, 2)]
+
+
+def test_candidates_look_known_facts_up_without_sorting_the_scores(spark):
+    day = dt.date(2025, 3, 1)
+    dates = spark.createDataFrame([(day, dt.date(2025, 5, 30))], "decision_date date, window_end date")
+    ids = [f"CVE-2024-000{i}" for i in range(5)]
+    scores = spark.createDataFrame([(day, cve, 0.5) for cve in ids], "score_date date, cve_id string, epss double")
+    # The last id is scored but unknown.
+    mart = spark.createDataFrame(
+        [(cve, dt.datetime(2025, 4 if cve == ids[3] else 1, 1)) for cve in ids[:4]], "cve_id string, published timestamp_ntz"
+    ).selectExpr(
+        "*", "7.5D as cvss_score", "'poc' as ssvc_exploitation", "'yes' as ssvc_automatable", "'total' as ssvc_technical_impact",
+        "timestamp_ntz'2025-01-02' as ssvc_assessed_at", "true as vector_automatable", "true as vector_total_impact",
+    )
+    kev = spark.createDataFrame([(ids[1], dt.date(2025, 3, 9)), (ids[2], dt.date(2025, 2, 1))], "cve_id string, date_added date")
+    rules = table(spark, "ssvc_rules", []), table(spark, "deadline_rules", [])
+    found = backtest.candidates(dates, scores, mart, kev, *rules, Params())
+    assert "ShuffledHashJoin [cve_id" in found._jdf.queryExecution().executedPlan().toString()
+    # One was exploited before the date, one published after it.
+    assert sorted((row.cve_id, row.exploited) for row in found.collect()) == [(ids[0], False), (ids[1], True)]
