@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from fractions import Fraction
 from math import comb
 
@@ -100,3 +101,32 @@ def test_candidates_look_known_facts_up_without_sorting_the_scores(spark):
     assert "ShuffledHashJoin [cve_id" in found._jdf.queryExecution().executedPlan().toString()
     # One was exploited before the date, one published after it.
     assert sorted((row.cve_id, row.exploited) for row in found.collect()) == [(ids[0], False), (ids[1], True)]
+
+
+def test_decisions_are_looked_up_once_for_each_record_not_on_every_date(spark):
+    days = [dt.date(2025, 1, 1), dt.date(2025, 3, 1)]
+    dates = spark.createDataFrame([(day, day + dt.timedelta(30)) for day in days], "decision_date date, window_end date")
+    scores = spark.createDataFrame([(day, "CVE-2024-0001", 0.5) for day in days], "score_date date, cve_id string, epss double")
+    # Assessed between the two dates.
+    mart = spark.createDataFrame(
+        [("CVE-2024-0001", dt.datetime(2024, 5, 1), 7.5, "active", "yes", "total", dt.datetime(2025, 2, 1), False, None)],
+        "cve_id string, published timestamp_ntz, cvss_score double, ssvc_exploitation string, ssvc_automatable string, "
+        "ssvc_technical_impact string, ssvc_assessed_at timestamp_ntz, vector_automatable boolean, vector_total_impact boolean",
+    )
+    kev = spark.createDataFrame([], "cve_id string, date_added date")
+    ssvc = spark.createDataFrame(
+        [("none", "no", "partial", "medium", "track"), ("active", "yes", "total", "medium", "act")],
+        "exploitation string, automatable string, technical_impact string, mission_impact string, decision string",
+    )
+    deadlines = spark.createDataFrame(
+        [("no", "yes", "yes", "total", "14 days")],
+        "in_kev string, publicly_exposed string, automatable string, technical_impact string, remediation string",
+    )
+    found = backtest.candidates(dates, scores, mart, kev, ssvc, deadlines, Params())
+    # The topmost join is that of scores and records; the rules are joined below it, to the records.
+    assert re.search(r"\w+Join", found._jdf.queryExecution().executedPlan().toString()).group() == "ShuffledHashJoin"
+    columns = ["exploitation", "automatable", "technical_impact", "ssvc_decision", "remediation"]
+    assert [tuple(row) for row in found.orderBy("decision_date").select(*columns).collect()] == [
+        ("none", "no", "partial", "track", None),
+        ("active", "yes", "total", "act", "14 days"),
+    ]
