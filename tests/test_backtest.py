@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 from math import comb
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patchwise.operators import backtest
@@ -130,3 +133,24 @@ def test_decisions_are_looked_up_once_for_each_record_not_on_every_date(spark):
         ("none", "no", "partial", "track", None),
         ("active", "yes", "total", "act", "14 days"),
     ]
+
+
+def test_counting_takes_little_memory_for_each_candidate():
+    rng = np.random.default_rng(7)
+
+    def rows(n: int) -> pa.Table:
+        hashes = [rng.bytes(16) for _ in range(n)]
+        scores = {"epss": rng.random(n).round(2), "cvss_score": rng.integers(0, 100, n) / 10}
+        return pa.table({"tiers": np.zeros(n, "i8"), **scores, "hash": pa.array(hashes, pa.binary())})
+
+    own, exploited = rows(100_000), rows(5)
+    tracemalloc.start()
+    (by_cvss,) = backtest._counts_before(own, exploited, ["cvss"])
+    backtest._counts_before(own, exploited, backtest.STRATEGIES)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The sort keys of six orders as texts would take 198 bytes.
+    assert peak < 150 * own.num_rows
+    keys = [[(-score, key) for score, key in zip(part["cvss_score"].to_pylist(), part["hash"].to_pylist())] for part in (own, exploited)]
+    assert by_cvss.tolist() == [sum(key < target for key in keys[0]) for target in keys[1]]
+    assert [n.tolist() for n in backtest._counts_before(own.slice(0, 0), exploited, ["cvss"])] == [[0] * 5]
