@@ -154,3 +154,22 @@ def test_counting_takes_little_memory_for_each_candidate():
     keys = [[(-score, key) for score, key in zip(part["cvss_score"].to_pylist(), part["hash"].to_pylist())] for part in (own, exploited)]
     assert by_cvss.tolist() == [sum(key < target for key in keys[0]) for target in keys[1]]
     assert [n.tolist() for n in backtest._counts_before(own.slice(0, 0), exploited, ["cvss"])] == [[0] * 5]
+
+
+def test_reach_looks_up_only_the_scores_of_catalog_additions(spark):
+    day = dt.date(2025, 3, 1)
+    dates = spark.createDataFrame([(day, dt.date(2025, 5, 30))], "decision_date date, window_end date")
+    ids = [f"CVE-2024-000{i}" for i in range(5)]
+    kev = spark.createDataFrame([(cve, dt.date(2025, 3, 9)) for cve in ids[:4]], "cve_id string, date_added date")
+    mart = spark.createDataFrame([(cve, dt.datetime(2025, 4 if cve == ids[1] else 1, 1)) for cve in ids[1:]], "cve_id string, published timestamp_ntz")
+    # The last id is scored but was never added to the catalog.
+    scores = spark.createDataFrame([(day, cve) for cve in (ids[1], ids[3], ids[4])], "score_date date, cve_id string")
+    found = backtest.reach(dates, kev, mart, scores)
+    # Scores of other records are dropped where they are read, before any rows are exchanged.
+    assert re.search(r"BroadcastHashJoin \[\w+#\d+, cve_id#\d+\], \[\w+#\d+, cve_id#\d+\], LeftSemi", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted((row.cve_id, row.reach) for row in found.collect()) == [
+        (ids[0], "not in NVD or rejected"),
+        (ids[1], "published after the decision date"),
+        (ids[2], "not scored by EPSS that day"),
+        (ids[3], "rankable"),
+    ]
